@@ -25,7 +25,7 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFra
     supplies every non-key column of the target.
     """
     t = target.alias("t")
-    s = source.alias("s").withColumn("_matched", F.lit(True))
+    s = source.withColumn("_matched", F.lit(True)).alias("s")
     joined = t.join(s, _null_safe_on(t, s, keys), "left")
     cols = []
     for c in target.columns:
