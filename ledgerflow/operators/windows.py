@@ -49,6 +49,22 @@ def gap_sessions(
     ).drop("_starts")
 
 
+def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, aggregates: list[Column]) -> DataFrame:
+    """One row per session: ``key, session_start`` (first time), ``session_end`` (last time
+    plus the gap) and the given aggregates.
+
+    A row two gaps' worth of time after its predecessor, or exactly one gap after it, starts a
+    new session (Spark's ``session_window`` would merge rows exactly one gap apart).  The
+    grouping reuses the window's partitioning on ``key``, so there is one shuffle.
+    """
+    numbered = gap_sessions(df, key, ts, gap_seconds)
+    return numbered.groupBy(key, "session_id").agg(
+        F.min(ts).alias("session_start"),
+        (F.max(ts) + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
+        *aggregates,
+    ).drop("session_id")
+
+
 def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
     """Running sum of ``value`` per key in ``order``; null while no value is non-null."""
     w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

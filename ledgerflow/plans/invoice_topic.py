@@ -21,12 +21,13 @@ from ledgerflow.functions.codec import (
 )
 from ledgerflow.operators.aggregates import keyed_total
 from ledgerflow.operators.ranking import dense_rank_desc
+from ledgerflow.operators.windows import sessions
 from ledgerflow.schemas import INVOICE_FIELDS
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.topics import decode_envelope, read_topic
 
 INVOICES_TOPIC = "invoices"
-SESSION_GAP = "30 minutes"
+SESSION_GAP_SECONDS = 30 * 60
 LATE_BOOKING_DAYS = 30
 
 
@@ -174,21 +175,12 @@ def customer_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f.select("customer_id", "partition", "offset", "timestamp", "amount", running.alias("running_total"))
 
 
-def customer_activity_sessions(spark: SparkSession, tables_dir: str, gap: str = SESSION_GAP) -> DataFrame:
-    """Activity sessions per customer: records less than ``gap`` apart share a session."""
-    f = _flat(spark, tables_dir).where(F.col("customer_id").isNotNull())
-    ts = utc_wall_clock("timestamp")
-    return (
-        f.withColumn("ts", ts)
-        .groupBy("customer_id", F.session_window("ts", gap).alias("s"))
-        .agg(F.count(F.lit(1)).alias("records"), exact_sum("amount").alias("total_amount"))
-        .select(
-            "customer_id",
-            F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
-            "records",
-            "total_amount",
-        )
+def customer_activity_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Activity sessions per customer: records less than the gap apart share a session."""
+    f = _flat(spark, tables_dir).where(F.col("customer_id").isNotNull()).withColumn("ts", utc_wall_clock("timestamp"))
+    return sessions(
+        f, "customer_id", "ts", gap_seconds,
+        [F.count(F.lit(1)).alias("records"), exact_sum("amount").alias("total_amount")],
     )
 
 

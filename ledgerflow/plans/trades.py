@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import exact_sum, is_json_object, json_object, parse_strict_timestamp
 from ledgerflow.operators.projection import split_measure
+from ledgerflow.operators.windows import sessions
 from ledgerflow.operators.watermark import counts_for_window, with_watermark_in_force
 from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import STAND_IN_TOPIC_SCHEMA, TRADE_FIELDS
@@ -23,7 +24,7 @@ WINDOW = "15 minutes"
 WATERMARK_DELAY = "30 minutes"
 SIDES = {"Buy": "BUY", "Sell": "SELL"}
 MESSAGE_SCHEMA = STAND_IN_TOPIC_SCHEMA + ", load_id bigint"
-BROKER_SESSION_GAP = "10 minutes"
+BROKER_SESSION_GAP_SECONDS = 10 * 60
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,14 +256,16 @@ def trade_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("day", "trades", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def trade_broker_sessions(spark: SparkSession, tables_dir: str, gap: str = BROKER_SESSION_GAP) -> DataFrame:
+def trade_broker_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = BROKER_SESSION_GAP_SECONDS) -> DataFrame:
+    """Bursts of trading per broker: trades less than the gap apart share a session."""
     trades = decode_trades(_messages(spark, tables_dir)).where(
         F.col("CreatedTime").isNotNull() & F.col("BrokerCode").isNotNull()
     )
     vol = F.coalesce(F.col("Buy"), F.lit(0.0)) + F.coalesce(F.col("Sell"), F.lit(0.0))
-    return trades.groupBy("BrokerCode", F.session_window("CreatedTime", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("trades"), exact_sum(vol).alias("volume")
-    ).select("BrokerCode", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "trades", "volume")
+    return sessions(
+        trades.withColumn("vol", vol), "BrokerCode", "CreatedTime", gap_seconds,
+        [F.count(F.lit(1)).alias("trades"), exact_sum("vol").alias("volume")],
+    )
 
 
 def trade_reason(value: Column) -> Column:
