@@ -27,6 +27,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_single_json(text: Column | str) -> Column:
+    """The text parsed as exactly one JSON value (a VARIANT), or null.
+
+    Spark's JSON parser stops after the first value, so ``[1]]`` or ``{"a": 1} x`` would
+    parse.  The text is parsed inside ``[`` … ``,0]`` instead: it is one value exactly when
+    the result has two elements and the second is the sentinel 0.
+    """
+    t = _col(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+    second = F.try_variant_get(wrapped, "$[1]", "string")
+    third = F.variant_get(wrapped, "$[2]", "variant")
+    one_value = (second == F.lit("0")) & third.isNull()
+    return F.when(one_value, F.variant_get(wrapped, "$[0]", "variant"))
+
+
 def bytes_to_text(c: Column | str) -> Column:
     """Binary message bytes as UTF-8 text; invalid sequences become U+FFFD, null stays null."""
     return F.make_valid_utf8(_col(c).cast("string"))
@@ -41,7 +56,7 @@ def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
     or a scalar) gives a struct whose fields are all null.
     """
     t = _col(text)
-    parsed = F.try_parse_json(t)
+    parsed = parse_single_json(t)
     is_object = parsed.isNotNull() & F.ltrim(t).startswith("{")
     members = []
     for name, kind in fields.items():
@@ -112,4 +127,4 @@ def exact_sum(c: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as JSON and is an object."""
     t = _col(text)
-    return F.coalesce(F.try_parse_json(t).isNotNull() & F.ltrim(t).startswith("{"), F.lit(False))
+    return F.coalesce(parse_single_json(t).isNotNull() & F.ltrim(t).startswith("{"), F.lit(False))

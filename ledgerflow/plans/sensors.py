@@ -246,7 +246,8 @@ def sensor_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float
 def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster sensors by daily profile: mean reading per hour of day, sentinels excluded and
     missing hours filled with the sensor's overall mean.  k-means iterates until the centres
-    stop moving (assignments settle) or 100 rounds."""
+    stop moving (assignments settle) or 50 rounds.  One feature row per sensor is iterated
+    over, so the iterations cost little next to the aggregation that builds the profiles."""
     d = _complete(spark, tables_dir).where(F.col("Reading") != -9999.0)
     per_hour = d.groupBy("ID", F.hour("CreatedTime").alias("hour")).agg(F.avg("Reading").alias("m"))
     overall = d.groupBy("ID").agg(F.avg("Reading").alias("overall"), F.count(F.lit(1)).alias("readings"))
@@ -254,9 +255,13 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, se
     wide = wide.join(overall, "ID")
     hours = [str(h) for h in range(24)]
     filled = wide.select("ID", "readings", "overall", *[F.coalesce(F.col(h), F.col("overall")).alias(f"h{h}") for h in hours])
-    features = VectorAssembler(inputCols=[f"h{h}" for h in hours], outputCol="features").transform(filled)
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="cluster").fit(features)
-    out = model.transform(features)
+    features = VectorAssembler(inputCols=[f"h{h}" for h in hours], outputCol="features").transform(filled).persist()
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-4, featuresCol="features", predictionCol="cluster").fit(features)
+        out = model.transform(features).select("ID", "cluster", "readings", "overall").persist()
+        out.count()
+    finally:
+        features.unpersist()
     return out.select("ID", F.col("cluster").cast("int").alias("cluster"), "readings", F.col("overall").alias("mean_reading"))
 
 

@@ -18,7 +18,7 @@ from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import STAND_IN_TOPIC_SCHEMA, TRADE_FIELDS
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.tables import read_table_stream
-from ledgerflow.streaming.sinks import append_to
+from ledgerflow.streaming.storage import delete_owned
 
 WINDOW = "15 minutes"
 WATERMARK_DELAY = "30 minutes"
@@ -91,9 +91,20 @@ def create_topic_table(spark: SparkSession, folder: str) -> None:
 
 
 def insert_loads(messages: DataFrame, folder: str, loads: list[int]) -> None:
-    """Insert each load into the topic table, one insert per load, in the given order."""
+    """Insert each load into the topic table, one insert per load, in the given order.
+
+    The messages are first laid out by load (one shuffle), so each insert reads only its
+    own load's files through partition pruning and writes them as one file.
+    """
+    spark = messages.sparkSession
+    staged = folder.rstrip("/") + "_by_load"
+    messages.select("key", "value", "load_id").repartition("load_id").write.mode("overwrite").partitionBy(
+        "load_id"
+    ).parquet(staged)
+    by_load = spark.read.schema("key string, value string, load_id bigint").parquet(staged)
     for load in loads:
-        messages.where(F.col("load_id") == load).select("key", "value").write.mode("append").parquet(folder)
+        by_load.where(F.col("load_id") == load).select("key", "value").coalesce(1).write.mode("append").parquet(folder)
+    delete_owned(spark, staged)
 
 
 def load_ids(messages: DataFrame) -> list[int]:

@@ -101,7 +101,7 @@ class BucketedUpsert:
     leaves the table unchanged.  The batch must hold one row per key.
     """
 
-    def __init__(self, path: str, key: str, schema: str, buckets: int = 32):
+    def __init__(self, path: str, key: str, schema: str, buckets: int = 16):
         self.path = path.rstrip("/")
         self.key = key
         self.schema = schema
@@ -128,7 +128,7 @@ class BucketedUpsert:
             current = self.read(spark).where(F.col("bucket").isin(touched))
             merged = merge_rows(current, src, [self.key])
             stage = f"{self.path}/_staging/batch={epoch_id}"
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(stage)
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
             (
                 spark.read.schema(self.schema + ", bucket int")
                 .parquet(stage)
