@@ -2,6 +2,7 @@
 
 from ledgerflow.functions.codec import (
     bytes_to_text,
+    decode_json,
     exact_sum,
     is_json_object,
     is_whole_integer,
@@ -15,6 +16,7 @@ from ledgerflow.functions.codec import (
 
 __all__ = [
     "bytes_to_text",
+    "decode_json",
     "exact_sum",
     "is_json_object",
     "is_whole_integer",

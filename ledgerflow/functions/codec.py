@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON scalar kinds a declared field may take; anything else in that field reads as null.
@@ -34,8 +34,14 @@ def parse_single_json(text: Column | str) -> Column:
     parse.  The text is parsed inside ``[`` … ``,0]`` instead: it is one value exactly when
     the result has two elements and the second is the sentinel 0.
     """
-    t = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+    return _first_of_wrapped(_wrapped(_col(text)))
+
+
+def _wrapped(t: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+
+
+def _first_of_wrapped(wrapped: Column) -> Column:
     second = F.try_variant_get(wrapped, "$[1]", "string")
     third = F.variant_get(wrapped, "$[2]", "variant")
     one_value = (second == F.lit("0")) & third.isNull()
@@ -47,22 +53,13 @@ def bytes_to_text(c: Column | str) -> Column:
     return F.make_valid_utf8(_col(c).cast("string"))
 
 
-def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
-    """Parse text as one JSON object and pick typed fields by exact, case-sensitive name.
-
-    ``fields`` maps a name to ``"string"`` or ``"number"``.  A field that is absent, JSON null
-    or of another JSON type is null (a quoted number is not a number).  Null or empty text
-    gives a null struct; any other text that is not a JSON object (broken, truncated, an array
-    or a scalar) gives a struct whose fields are all null.
-    """
-    t = _col(text)
-    parsed = parse_single_json(t)
-    is_object = parsed.isNotNull() & F.ltrim(t).startswith("{")
+def object_fields(parsed: Column, text: Column, fields: Mapping[str, str]) -> Column:
+    """Typed fields of an already parsed JSON value (see ``decode_json``)."""
+    is_object = parsed.isNotNull() & F.ltrim(text).startswith("{")
     members = []
     for name, kind in fields.items():
         path = "$." + name if name.isidentifier() else "$['" + name + "']"
-        member = F.variant_get(parsed, path, "variant")
-        member_type = F.schema_of_variant(member)
+        member_type = F.schema_of_variant(F.variant_get(parsed, path, "variant"))
         if kind == STRING:
             value = F.when(is_object & (member_type == "STRING"), F.variant_get(parsed, path, "string"))
         elif kind == NUMBER:
@@ -70,7 +67,30 @@ def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
         else:
             raise ValueError(f"unknown JSON field kind {kind!r}")
         members.append(value.alias(name))
-    return F.when(t.isNull() | (t == ""), F.lit(None)).otherwise(F.struct(*members))
+    return F.when(text.isNull() | (text == ""), F.lit(None)).otherwise(F.struct(*members))
+
+
+def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
+    """Parse text as one JSON object and pick typed fields by exact, case-sensitive name.
+
+    ``fields`` maps a name to ``"string"`` or ``"number"``.  A field that is absent, JSON null
+    or of another JSON type is null (a quoted number is not a number).  Null or empty text
+    gives a null struct; any other text that is not one JSON object (broken, truncated, an
+    array, a scalar, or followed by more text) gives a struct whose fields are all null.
+    Prefer ``decode_json`` on a DataFrame: it parses each row once.
+    """
+    t = _col(text)
+    return object_fields(parse_single_json(t), t, fields)
+
+
+def decode_json(df: DataFrame, text: Column | str, fields: Mapping[str, str], out: str) -> DataFrame:
+    """Add column ``out``: ``text`` decoded as ``json_object`` does, parsing each row once."""
+    t = _col(text)
+    staged = df.withColumn("_json_text", t).withColumn("_json_wrapped", _wrapped(F.col("_json_text")))
+    parsed = staged.withColumn("_json", _first_of_wrapped(F.col("_json_wrapped"))).drop("_json_wrapped")
+    return parsed.withColumn(out, object_fields(F.col("_json"), F.col("_json_text"), fields)).drop(
+        "_json", "_json_text"
+    )
 
 
 def json_encode(fields: Mapping[str, Column]) -> Column:

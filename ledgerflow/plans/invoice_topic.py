@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.codec import (
     bytes_to_text,
     exact_sum,
+    decode_json,
     is_json_object,
-    json_object,
     parse_strict_date,
     utc_date,
     utc_wall_clock,
@@ -225,12 +225,11 @@ def invoice_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate decoded records: clean ones go to a clean table, failing ones to a quarantine
     table with the first rule they break.  Both are written in one pass, as two partitions
     of one checked table."""
-    records = topic_records(spark, tables_dir)
-    text = bytes_to_text("value")
-    value = json_object(text, INVOICE_FIELDS)
-    checked = records.select(
-        bytes_to_text("key").alias("key"), value.alias("value"), "topic", "timestamp", "partition", "offset",
-        quarantine_reason(text, value).alias("reason"),
+    records = topic_records(spark, tables_dir).withColumn("_text", bytes_to_text("value"))
+    decoded = decode_json(records, "_text", INVOICE_FIELDS, "_value")
+    checked = decoded.select(
+        bytes_to_text("key").alias("key"), F.col("_value").alias("value"), "topic", "timestamp", "partition", "offset",
+        quarantine_reason(F.col("_text"), F.col("_value")).alias("reason"),
     ).withColumn("passed", F.col("reason").isNull())
     folder = run_dir(spark, "invoice-quarantine") + "/checked"
     checked.write.mode("overwrite").partitionBy("passed").parquet(folder)

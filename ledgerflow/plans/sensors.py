@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import exact_sum, json_object, parse_strict_timestamp
+from ledgerflow.functions.codec import decode_json, exact_sum, parse_strict_timestamp
 from ledgerflow.operators.watermark import counts_for_window, final_watermark, with_watermark_in_force
 from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import SENSOR_FIELDS, STAND_IN_TOPIC_SCHEMA
@@ -32,12 +32,11 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_sensors(messages: DataFrame) -> DataFrame:
     """``ID`` (the key unchanged), ``CreatedTime`` (strict, UTC), ``Reading``; other columns
     of ``messages`` except the key and value are kept."""
-    v = json_object(F.col("value"), SENSOR_FIELDS)
     rest = [c for c in messages.columns if c not in ("key", "value")]
-    return messages.select(
+    return decode_json(messages, "value", SENSOR_FIELDS, "_v").select(
         F.col("key").alias("ID"),
-        parse_strict_timestamp(v["CreatedTime"]).alias("CreatedTime"),
-        v["Reading"].alias("Reading"),
+        parse_strict_timestamp(F.col("_v.CreatedTime")).alias("CreatedTime"),
+        F.col("_v.Reading").alias("Reading"),
         *rest,
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import bytes_to_text, json_object, utc_date
+from ledgerflow.functions.codec import bytes_to_text, decode_json, utc_date
 from ledgerflow.schemas import INVOICE_FIELDS, TOPIC_RECORD_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.topics import publish, read_topic
@@ -65,7 +65,7 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    a = _archive(spark, tables_dir).dropDuplicates(["topic", "partition", "offset"])
+    a = _archive(spark, tables_dir).distinct()
     return a.groupBy("topic", utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
@@ -99,15 +99,15 @@ def invoice_topic_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-compacted view: the latest record per (partition, key); a null value deletes."""
     records = read_topic(spark, table_path(tables_dir, "invoice_records"), INVOICES_TOPIC).where(F.col("key").isNotNull())
     latest = records.groupBy("partition", "key").agg(F.max(F.struct("offset", "timestamp", "value")).alias("w"))
-    alive = latest.where(F.col("w.value").isNotNull())
-    v = json_object(bytes_to_text(F.col("w.value")), INVOICE_FIELDS)
-    return alive.select(
+    alive = latest.where(F.col("w.value").isNotNull()).withColumn("_text", bytes_to_text(F.col("w.value")))
+    decoded = decode_json(alive, "_text", INVOICE_FIELDS, "v")
+    return decoded.select(
         "partition",
         bytes_to_text("key").alias("key"),
         F.col("w.offset").alias("offset"),
         F.col("w.timestamp").alias("timestamp"),
-        v["customer_id"].alias("customer_id"),
-        v["amount"].alias("amount"),
+        F.col("v.customer_id").alias("customer_id"),
+        F.col("v.amount").alias("amount"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import exact_sum, is_json_object, json_object, parse_strict_timestamp
+from ledgerflow.functions.codec import decode_json, exact_sum, is_json_object, parse_strict_timestamp
 from ledgerflow.operators.projection import split_measure
 from ledgerflow.operators.windows import sessions
 from ledgerflow.operators.watermark import counts_for_window, with_watermark_in_force
@@ -34,9 +34,8 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_trades(messages: DataFrame) -> DataFrame:
     """Typed trade rows; other columns of ``messages`` (such as ``key``, ``load_id``) are kept."""
-    v = json_object(F.col("value"), TRADE_FIELDS)
     rest = [c for c in messages.columns if c != "value"]
-    decoded = messages.select(*rest, v.alias("_v")).select(
+    decoded = decode_json(messages, "value", TRADE_FIELDS, "_v").select(
         *rest,
         parse_strict_timestamp(F.col("_v.CreatedTime")).alias("CreatedTime"),
         F.col("_v.Type").alias("Type"),
@@ -279,9 +278,9 @@ def trade_broker_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int
     )
 
 
-def trade_reason(value: Column) -> Column:
-    """The first rule a raw trade message breaks, or null when it can be summarised."""
-    v = json_object(value, TRADE_FIELDS)
+def trade_reason(value: Column, v: Column) -> Column:
+    """The first rule a raw trade message (``value`` text, ``v`` its decoded fields) breaks,
+    or null when it can be summarised."""
     return (
         F.when(~is_json_object(value), "unreadable")
         .when(parse_strict_timestamp(v["CreatedTime"]).isNull(), "bad_time")
@@ -294,7 +293,10 @@ def trade_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write failing trade messages with their reason to a quarantine table and the others,
     unchanged, to a clean table, in one pass; return the quarantine rows."""
     messages = _messages(spark, tables_dir)
-    checked = messages.withColumn("reason", trade_reason(F.col("value"))).withColumn("passed", F.col("reason").isNull())
+    decoded = decode_json(messages, "value", TRADE_FIELDS, "_v")
+    checked = decoded.withColumn("reason", trade_reason(F.col("value"), F.col("_v"))).drop("_v").withColumn(
+        "passed", F.col("reason").isNull()
+    )
     folder = run_dir(spark, "trade-quarantine") + "/checked"
     checked.write.mode("overwrite").partitionBy("passed").parquet(folder)
     return spark.read.parquet(folder).where(~F.col("passed")).select("key", "load_id", "reason")

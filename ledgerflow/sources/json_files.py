@@ -34,9 +34,11 @@ def _type_check(kind: str):
 def parse_invoice_files(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``objects`` (array of member maps, null when invalid), ``status``, ``invoices`` and
     ``incomplete`` (objects lacking one of the five fields) to each file row."""
-    parsed = parse_single_json(F.col(body))
-    array = F.try_variant_get(parsed, "$", "array<variant>")
-    objects = F.transform(array, lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
+    staged = files.withColumn("_array", F.try_variant_get(parse_single_json(F.col(body)), "$", "array<variant>"))
+    staged = staged.withColumn(
+        "_objects", F.transform("_array", lambda e: F.try_variant_get(e, "$", "map<string,variant>"))
+    )
+    array, objects = F.col("_array"), F.col("_objects")
 
     def object_ok(o: Column) -> Column:
         checks = [F.forall(_matches(o, f), _type_check(k)) for f, k in INVOICE_FIELDS.items()]
@@ -53,7 +55,7 @@ def parse_invoice_files(files: DataFrame, body: str = "body") -> DataFrame:
             lacks = lacks | (F.size(_matches(o, f)) == 0)
         return lacks
 
-    return files.withColumn("_objects", objects).withColumn("_valid", valid).select(
+    return staged.withColumn("_valid", valid).drop("_array").select(
         "*",
         F.when(F.col("_valid"), "valid").otherwise("invalid").alias("status"),
         F.when(F.col("_valid"), F.size("_objects")).cast("bigint").alias("invoices"),

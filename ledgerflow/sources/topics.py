@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import bytes_to_text, json_object
+from ledgerflow.functions.codec import bytes_to_text, decode_json
 from ledgerflow.schemas import INVOICE_FIELDS, TOPIC_RECORD_SCHEMA
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -58,7 +58,9 @@ def read_topic(spark: SparkSession, source: str | KafkaConnection, topic: str) -
     """Bounded read of a whole topic, each ``(partition, offset)`` once.
 
     For a folder, rows of other topics are skipped and repeated archive rows (equal topic,
-    partition and offset) count once; the de-duplication shuffles on ``(partition, offset)``.
+    partition and offset, which are whole copies) count once.  Copies are removed as whole
+    rows: a hash aggregate with no buffers, combined on each partition before the shuffle,
+    where keeping one row per ``(partition, offset)`` would sort the whole topic.
     """
     if isinstance(source, KafkaConnection):
         return (
@@ -71,7 +73,7 @@ def read_topic(spark: SparkSession, source: str | KafkaConnection, topic: str) -
             .select(*RECORD_COLUMNS)
         )
     records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(source)
-    return records.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
+    return records.where(F.col("topic") == topic).select(*RECORD_COLUMNS).distinct()
 
 
 def read_topic_stream(
@@ -96,7 +98,7 @@ def read_topic_stream(
 def restore_archive(records: DataFrame, topic: str, folder: str) -> None:
     """Append archived records of one topic to a folder topic, each ``(partition, offset)`` once
     and with their original partition, offset and time."""
-    clean = records.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
+    clean = records.where(F.col("topic") == topic).select(*RECORD_COLUMNS).distinct()
     clean.select(*RECORD_COLUMNS).write.mode("append").parquet(folder)
 
 
@@ -146,11 +148,13 @@ def publish(
 def decode_envelope(records: DataFrame, fields: dict[str, str] = INVOICE_FIELDS) -> DataFrame:
     """Record to ``key`` text, ``value`` parsed JSON object, ``topic``, ``timestamp``; the
     ``partition`` and ``offset`` of each record are kept for later stages."""
-    return records.select(
+    texts = records.select(
         bytes_to_text("key").alias("key"),
-        json_object(bytes_to_text("value"), fields).alias("value"),
+        bytes_to_text("value").alias("value_text"),
         "topic",
         "timestamp",
         "partition",
         "offset",
     )
+    decoded = decode_json(texts, "value_text", fields, "value")
+    return decoded.select("key", "value", "topic", "timestamp", "partition", "offset")
