@@ -11,17 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import ensure_checkpoint_dir
+
 
 def dense_rank_desc(df: DataFrame, value: str, out: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + number of distinct ``value``s larger than this row's (nulls excluded
     beforehand by the caller)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
     distinct = (
         df.select(value)
         .distinct()
         .repartitionByRange(n, F.col(value).desc())
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     distinct = distinct.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(value).desc()))

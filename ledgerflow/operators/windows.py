@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import ensure_checkpoint_dir
+
 
 def tumbling(ts: Column | str, size: str) -> Column:
     """Grouping key of the tumbling window holding ``ts``."""
@@ -30,34 +32,90 @@ def window_bounds(window_col: str = "window") -> list[Column]:
     ]
 
 
-def gap_sessions(
-    df: DataFrame, key: str, ts: str, gap_seconds: int, order_tiebreak: list[str] | None = None
-) -> DataFrame:
-    """Number each row's session within its key.
+def key_chunks(df: DataFrame, key: str, order: list[str], chunks: int | None = None) -> DataFrame:
+    """Range-partition rows on ``(key, order…)`` and number the partitions (``_pid``).
+
+    Sampling picks the range bounds, so a key holding a large share of the rows is split
+    over several consecutive chunks instead of landing in one task.  Each key's rows occupy
+    consecutive chunks, in order.  The chunked rows are checkpointed to the shared folder:
+    later stages read them more than once, and a second sampling over differently ordered
+    input could draw other bounds.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chunked = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    return chunked.checkpoint(eager=True)
+
+
+def _on_chunk_and_key(left: DataFrame, right: DataFrame, key: str):
+    return (left["_pid"] == right["_pid"]) & left[key].eqNullSafe(right[key])
+
+
+def chunked_running_sum(chunked: DataFrame, key: str, order: list[str], value: Column | str, out: str) -> DataFrame:
+    """Running sum of ``value`` per key in ``order`` over chunked rows (see ``key_chunks``).
 
-    A row joins the current session when it is less than ``gap_seconds`` after the previous
-    row of the key (the session's latest row, since rows are in time order); otherwise it
-    starts a new session.  Adds ``session_id`` (1, 2, ... per key).
+    Each chunk sums its own rows; the sums of a key's earlier chunks are then added.  Only
+    keys that continue from one chunk into the next need that carry, so the carried table has
+    fewer rows than there are chunks and is broadcast.  Null while no value is non-null.
     """
-    order = [F.col(ts)] + [F.col(c) for c in (order_tiebreak or [])]
-    w = Window.partitionBy(key).orderBy(*order)
-    prev = F.lag(ts).over(w)
-    gap = F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(prev.cast("timestamp"))
-    starts = F.when(prev.isNull() | (gap >= F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
-    return df.withColumn("_starts", starts).withColumn(
-        "session_id", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).drop("_starts")
+    v = F.col(value) if isinstance(value, str) else value
+    c = chunked.withColumn("_v", v)
+    w = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = c.withColumn("_local", F.sum("_v").over(w))
+    totals = c.groupBy("_pid", key).agg(F.sum("_v").alias("_t"))
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        F.col("_pid").alias("_cpid"),
+        F.col(key).alias("_ckey"),
+        F.sum("_t").over(earlier).alias("_before"),
+        F.count(F.lit(1)).over(earlier).alias("_earlier"),
+    ).where(F.col("_earlier") > 0)
+    joined = local.join(
+        F.broadcast(carry), (local["_pid"] == carry["_cpid"]) & local[key].eqNullSafe(carry["_ckey"]), "left"
+    )
+    total = F.when(F.col("_local").isNull() & F.col("_before").isNull(), F.lit(None)).otherwise(
+        F.coalesce("_local", F.lit(0)) + F.coalesce("_before", F.lit(0))
+    )
+    return joined.withColumn(out, total).drop("_v", "_local", "_cpid", "_ckey", "_before", "_earlier")
+
+
+def previous_in_key(chunked: DataFrame, key: str, ts: str, out: str = "_prev") -> DataFrame:
+    """The previous row's ``ts`` within the key, across chunk boundaries (null for a key's
+    first row).  The last time of the preceding chunk is carried for keys that continue."""
+    w = Window.partitionBy("_pid", key).orderBy(ts)
+    local = chunked.withColumn("_lprev", F.lag(ts).over(w))
+    bounds = chunked.groupBy("_pid", key).agg(F.max(ts).alias("_last"))
+    before = Window.partitionBy(key).orderBy("_pid")
+    carry = bounds.select(
+        F.col("_pid").alias("_cpid"), F.col(key).alias("_ckey"), F.lag("_last").over(before).alias("_chunk_prev")
+    ).where(F.col("_chunk_prev").isNotNull())
+    joined = local.join(
+        F.broadcast(carry), (local["_pid"] == carry["_cpid"]) & local[key].eqNullSafe(carry["_ckey"]), "left"
+    )
+    return joined.withColumn(out, F.coalesce("_lprev", "_chunk_prev")).drop("_lprev", "_cpid", "_ckey", "_chunk_prev")
+
+
+def _micros(c: Column | str) -> Column:
+    return F.unix_micros((F.col(c) if isinstance(c, str) else c).cast("timestamp"))
 
 
 def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, aggregates: list[Column]) -> DataFrame:
     """One row per session: ``key, session_start`` (first time), ``session_end`` (last time
     plus the gap) and the given aggregates.
 
-    A row two gaps' worth of time after its predecessor, or exactly one gap after it, starts a
-    new session (Spark's ``session_window`` would merge rows exactly one gap apart).  The
-    grouping reuses the window's partitioning on ``key``, so there is one shuffle.
+    A row less than the gap after the previous row of its key joins that row's session;
+    otherwise it starts a new one (Spark's ``session_window`` would also merge rows exactly
+    one gap apart).  Rows are split into range chunks, so a busy key is sessionised by
+    several tasks; session numbers are carried across chunk boundaries.
     """
-    numbered = gap_sessions(df, key, ts, gap_seconds)
+    chunked = previous_in_key(key_chunks(df, key, [ts]), key, ts)
+    starts = F.when(
+        F.col("_prev").isNull() | ((_micros(ts) - _micros("_prev")) >= F.lit(gap_seconds * 1_000_000)), 1
+    ).otherwise(0)
+    numbered = chunked_running_sum(chunked.withColumn("_starts", starts), key, [ts], "_starts", "session_id")
     return numbered.groupBy(key, "session_id").agg(
         F.min(ts).alias("session_start"),
         (F.max(ts) + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
@@ -65,7 +123,21 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, aggregates: lis
     ).drop("session_id")
 
 
-def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
-    """Running sum of ``value`` per key in ``order``; null while no value is non-null."""
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(value).over(w))
+def silences(df: DataFrame, key: str, ts: str, min_seconds: int) -> DataFrame:
+    """Neighbouring distinct times of a key more than ``min_seconds`` apart:
+    ``key, gap_start, gap_end`` and the gap in whole minutes."""
+    times = df.select(key, ts).distinct()
+    chunked = previous_in_key(key_chunks(times, key, [ts]), key, ts)
+    diff = _micros(ts) - _micros("_prev")
+    return chunked.where(F.col("_prev").isNotNull() & (diff > F.lit(min_seconds * 1_000_000))).select(
+        key,
+        F.col("_prev").alias("gap_start"),
+        F.col(ts).alias("gap_end"),
+        F.floor(diff / 60_000_000).cast("bigint").alias("gap_minutes"),
+    )
+
+
+def running_sum(df: DataFrame, key: str, order: list[str], value: Column | str, out: str) -> DataFrame:
+    """Running sum of ``value`` per key in ``order`` (ties broken by the order columns);
+    null while no value is non-null.  Skew-proof: see ``chunked_running_sum``."""
+    return chunked_running_sum(key_chunks(df, key, order), key, order, value, out).drop("_pid")

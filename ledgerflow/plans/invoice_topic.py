@@ -21,7 +21,7 @@ from ledgerflow.functions.codec import (
 )
 from ledgerflow.operators.aggregates import keyed_total
 from ledgerflow.operators.ranking import dense_rank_desc
-from ledgerflow.operators.windows import sessions
+from ledgerflow.operators.windows import running_sum, sessions
 from ledgerflow.schemas import INVOICE_FIELDS
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.topics import decode_envelope, read_topic
@@ -168,11 +168,11 @@ def customer_total_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running total per customer after each record, in (timestamp, partition, offset) order."""
     f = _flat(spark, tables_dir).where(F.col("customer_id").isNotNull())
-    w = Window.partitionBy("customer_id").orderBy("timestamp", "partition", "offset").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    exact = F.col("amount").try_cast("decimal(38,18)")
+    running = running_sum(f, "customer_id", ["timestamp", "partition", "offset"], exact, "running_total")
+    return running.select(
+        "customer_id", "partition", "offset", "timestamp", "amount", F.col("running_total").cast("double").alias("running_total")
     )
-    running = F.sum(F.col("amount").try_cast("decimal(38,18)")).over(w).cast("double")
-    return f.select("customer_id", "partition", "offset", "timestamp", "amount", running.alias("running_total"))
 
 
 def customer_activity_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import decode_json, exact_sum, parse_strict_timestamp
 from ledgerflow.operators.watermark import counts_for_window, final_watermark, with_watermark_in_force
+from ledgerflow.operators.windows import silences
 from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import SENSOR_FIELDS, STAND_IN_TOPIC_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
@@ -169,22 +170,9 @@ def sensor_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_silence_gaps(spark: SparkSession, tables_dir: str, minutes: int = SILENCE_MINUTES) -> DataFrame:
-    """Neighbouring distinct message times of a sensor more than ``minutes`` apart.
-
-    Uses a session window with the silence as its gap: each session's end minus the gap is
-    its last message, and the next session starts at the message after the silence.
-    """
+    """Neighbouring distinct message times of a sensor more than ``minutes`` apart."""
     d = _decoded(spark, tables_dir).where(F.col("ID").isNotNull() & F.col("CreatedTime").isNotNull())
-    from pyspark.sql import Window
-
-    times = d.select("ID", "CreatedTime").distinct()
-    w = Window.partitionBy("ID").orderBy("CreatedTime")
-    nxt = F.lead("CreatedTime").over(w)
-    gaps = times.select("ID", F.col("CreatedTime").alias("gap_start"), nxt.alias("gap_end"))
-    diff = F.unix_micros(F.col("gap_end").cast("timestamp")) - F.unix_micros(F.col("gap_start").cast("timestamp"))
-    return gaps.where(F.col("gap_end").isNotNull() & (diff > minutes * 60_000_000)).select(
-        "ID", "gap_start", "gap_end", F.floor(diff / 60_000_000).cast("bigint").alias("gap_minutes")
-    )
+    return silences(d, "ID", "CreatedTime", minutes * 60)
 
 
 def sensor_spikes(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:

@@ -53,6 +53,12 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared work folder if nothing else is set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job, under the shared work folder."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
