@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import decode_json, exact_sum, is_json_object, parse_strict_timestamp
 from ledgerflow.operators.projection import split_measure
-from ledgerflow.operators.windows import sessions
+from ledgerflow.operators.windows import running_sum, sessions
 from ledgerflow.operators.watermark import counts_for_window, with_watermark_in_force
 from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import STAND_IN_TOPIC_SCHEMA, TRADE_FIELDS
@@ -246,13 +246,15 @@ def trade_running_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net bought minus sold per window and the cumulative position in window order.
 
     The cumulative sum runs over the window summary (one row per 15 minutes of trading),
-    not over the trades."""
+    in range chunks of window starts with the sums of earlier chunks carried forward, so
+    no single task sorts the whole history."""
     windows = window_totals(decode_trades(_messages(spark, tables_dir)))
     net = (F.coalesce("TotalBuy", F.lit(0.0)).try_cast("decimal(38,18)")
            - F.coalesce("TotalSell", F.lit(0.0)).try_cast("decimal(38,18)"))
-    w = Window.orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return windows.select("start", net.alias("_net")).select(
-        "start", F.col("_net").cast("double").alias("net"), F.sum("_net").over(w).cast("double").alias("position")
+    nets = windows.select("start", net.alias("_net"), F.lit(0).alias("_all"))
+    running = running_sum(nets, "_all", ["start"], "_net", "_position")
+    return running.select(
+        "start", F.col("_net").cast("double").alias("net"), F.col("_position").cast("double").alias("position")
     )
 
 
