@@ -84,13 +84,18 @@ def json_object(text: Column | str, fields: Mapping[str, str]) -> Column:
 
 
 def decode_json(df: DataFrame, text: Column | str, fields: Mapping[str, str], out: str) -> DataFrame:
-    """Add column ``out``: ``text`` decoded as ``json_object`` does, parsing each row once."""
+    """Add column ``out``: ``text`` decoded as ``json_object`` does, parsing each row once.
+
+    The parse is staged in its own projection and the decoded struct leaves through a
+    one-element ``explode``.  Filters on decoded fields therefore stay above the generator
+    instead of being pushed down with the parse inlined into every predicate.
+    """
     t = _col(text)
     staged = df.withColumn("_json_text", t).withColumn("_json_wrapped", _wrapped(F.col("_json_text")))
     parsed = staged.withColumn("_json", _first_of_wrapped(F.col("_json_wrapped"))).drop("_json_wrapped")
-    return parsed.withColumn(out, object_fields(F.col("_json"), F.col("_json_text"), fields)).drop(
-        "_json", "_json_text"
-    )
+    keep = [c for c in parsed.columns if c not in ("_json", "_json_text")]
+    decoded = F.explode(F.array(object_fields(F.col("_json"), F.col("_json_text"), fields)))
+    return parsed.select(*keep, decoded.alias(out))
 
 
 def json_encode(fields: Mapping[str, Column]) -> Column:
