@@ -242,13 +242,13 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, se
     wide = wide.join(overall, "ID")
     hours = [str(h) for h in range(24)]
     filled = wide.select("ID", "readings", "overall", *[F.coalesce(F.col(h), F.col("overall")).alias(f"h{h}") for h in hours])
-    features = VectorAssembler(inputCols=[f"h{h}" for h in hours], outputCol="features").transform(filled).persist()
+    features = VectorAssembler(inputCols=[f"h{h}" for h in hours], outputCol="features").transform(filled)
+    cached = features.persist()
     try:
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-4, featuresCol="features", predictionCol="cluster").fit(features)
-        out = model.transform(features).select("ID", "cluster", "readings", "overall").persist()
-        out.count()
+        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-4, featuresCol="features", predictionCol="cluster").fit(cached)
     finally:
-        features.unpersist()
+        cached.unpersist()
+    out = model.transform(features)
     return out.select("ID", F.col("cluster").cast("int").alias("cluster"), "readings", F.col("overall").alias("mean_reading"))
 
 
