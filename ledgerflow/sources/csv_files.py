@@ -74,3 +74,13 @@ def numeric_rows(files: DataFrame) -> DataFrame:
         integer_or_null(F.col("id")).alias("id"),
         integer_or_null(F.col("existing_column")).alias("existing_column"),
     )
+
+
+def read_headered_csv(spark: SparkSession, glob: str, schema: str) -> DataFrame:
+    """Files that all share one header, read with Spark's splittable CSV reader.
+
+    Columns are checked against each file's header by name (a reordered or renamed header
+    fails the read instead of being read by position).  Use ``read_whole_files`` with
+    ``numeric_rows`` when headers differ between files.
+    """
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(glob)

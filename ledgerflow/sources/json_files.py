@@ -73,3 +73,13 @@ def invoice_objects(parsed_files: DataFrame, keep: list[str] | None = None) -> D
         v = F.try_element_at(_matches(F.col("o"), f), F.lit(1))
         cols.append(F.try_variant_get(v, "$", "double" if kind == NUMBER else "string").alias(f))
     return rows.select(*keep, *cols)
+
+
+def read_json_array_files(spark, glob: str) -> DataFrame:
+    """Landed JSON files as ``(file_name, received_at, body)`` rows, one per file, with the
+    file's modification time as its landing time; parse them with ``parse_invoice_files``."""
+    return spark.read.text(glob, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("body"),
+    )
