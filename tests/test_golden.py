@@ -1,4 +1,4 @@
-"""The reference project's worked examples, run through the jobs end to end."""
+"""Small worked examples with known answers, run through the jobs end to end."""
 
 import datetime
 import json
