@@ -31,7 +31,8 @@ def _strict_date(expr: str) -> str:
 
 
 def _exact_sum(expr: str) -> str:
-    return f"CAST(SUM(CAST({expr} AS DECIMAL(38,18))) AS DOUBLE)"
+    """Sum of each value's shortest decimal text, rounded once to the nearest double."""
+    return f"CAST(CAST(SUM(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18))) AS VARCHAR) AS DOUBLE)"
 
 
 # Records of topic invoices, each (partition, offset) once, bodies decoded.
@@ -58,7 +59,7 @@ SELECT customer_id, {_exact_sum('amount')} AS total_amount FROM inv GROUP BY cus
 
 CUSTOMER_INVOICE_STATS_SQL = f"""WITH {INVOICES_DECODED}
 SELECT customer_id, count(*) AS records, count(amount) AS amounts, {_exact_sum('amount')} AS total_amount,
-       min(amount) AS min_amount, max(amount) AS max_amount, avg(amount) AS avg_amount
+       min(amount) AS min_amount, max(amount) AS max_amount, {_exact_sum('amount')} / count(amount) AS avg_amount
 FROM inv GROUP BY customer_id"""
 
 CUSTOMER_MONTHLY_TOTALS_SQL = f"""WITH {INVOICES_DECODED}
@@ -125,13 +126,14 @@ CUSTOMER_TOTAL_RANK_SQL = f"""WITH {INVOICES_DECODED},
 t AS (SELECT customer_id, {_exact_sum('amount')} AS total_amount FROM inv GROUP BY customer_id),
 k AS (SELECT * FROM t WHERE customer_id IS NOT NULL AND total_amount IS NOT NULL)
 SELECT customer_id, total_amount, CAST(dense_rank() OVER (ORDER BY total_amount DESC) AS INTEGER) AS rank,
-       total_amount / sum(total_amount) OVER () AS share
+       total_amount / (SELECT {_exact_sum('total_amount')} FROM k) AS share
 FROM k"""
 
 CUSTOMER_RUNNING_TOTAL_SQL = f"""WITH {INVOICES_DECODED}
 SELECT customer_id, "partition", "offset", "timestamp", amount,
-       CAST(sum(CAST(amount AS DECIMAL(38,18))) OVER (PARTITION BY customer_id ORDER BY "timestamp", "partition", "offset"
-            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_total
+       CAST(CAST(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18))) OVER (PARTITION BY customer_id
+            ORDER BY "timestamp", "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS VARCHAR) AS DOUBLE) AS running_total
 FROM inv WHERE customer_id IS NOT NULL"""
 
 CUSTOMER_ACTIVITY_SESSIONS_SQL = f"""WITH {INVOICES_DECODED},
@@ -265,7 +267,10 @@ w AS (
          coalesce({_exact_sum('Buy')}, 0) - coalesce({_exact_sum('Sell')}, 0) AS net
   FROM d WHERE CreatedTime IS NOT NULL GROUP BY 1
 )
-SELECT start, net, sum(net) OVER (ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS position FROM w"""
+SELECT start, net,
+       CAST(CAST(sum(CAST(CAST(net AS VARCHAR) AS DECIMAL(38,18))) OVER (ORDER BY start
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS VARCHAR) AS DOUBLE) AS position
+FROM w"""
 
 TRADE_BROKER_SESSIONS_SQL = f"""WITH {TRADES_DECODED},
 o AS (
@@ -320,7 +325,7 @@ SENSOR_WINDOW_STATS_SQL = f"""WITH {SENSORS_DECODED}
 SELECT time_bucket(INTERVAL 15 MINUTE, CreatedTime) AS start,
        time_bucket(INTERVAL 15 MINUTE, CreatedTime) + INTERVAL 15 MINUTE AS "end", ID,
        count(*) AS rows, count(Reading) AS readings, min(Reading) AS min_reading, max(Reading) AS max_reading,
-       avg(Reading) AS avg_reading
+       {_exact_sum('Reading')} / count(Reading) AS avg_reading
 FROM d WHERE CreatedTime IS NOT NULL GROUP BY 1, 2, 3"""
 
 SENSOR_LATEST_READING_SQL = f"""WITH {SENSORS_DECODED},
@@ -338,9 +343,13 @@ FROM n WHERE gap_end - gap_start > INTERVAL 30 MINUTE"""
 
 SENSOR_SPIKES_SQL = f"""WITH {SENSORS_DECODED},
 c AS (SELECT * FROM d WHERE ID IS NOT NULL AND CreatedTime IS NOT NULL AND Reading IS NOT NULL),
-s AS (SELECT ID, avg(Reading) AS mean, stddev_pop(Reading) AS stddev FROM c GROUP BY ID)
+means AS (SELECT ID, {_exact_sum('Reading')} / count(*) AS mean FROM c GROUP BY ID),
+v AS (
+  SELECT ID, mean, sqrt({_exact_sum('(Reading - mean) * (Reading - mean)')} / count(*)) AS stddev
+  FROM c JOIN means USING (ID) GROUP BY ID, mean
+)
 SELECT c.ID, CreatedTime, Reading, mean, stddev, (Reading - mean) / stddev AS z
-FROM c JOIN s USING (ID) WHERE stddev > 0 AND abs(Reading - mean) > 3 * stddev"""
+FROM c JOIN v USING (ID) WHERE stddev > 0 AND abs(Reading - mean) > 3 * stddev"""
 
 SENSOR_DEDUP_SQL = f"""WITH g AS (
   SELECT key, value, min(load_id) AS first_load, count(*) AS copies FROM sensor_messages GROUP BY key, value

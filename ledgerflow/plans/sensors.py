@@ -177,7 +177,10 @@ def sensor_silence_gaps(spark: SparkSession, tables_dir: str, minutes: int = SIL
 
 def sensor_spikes(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
     d = _complete(spark, tables_dir)
-    stats = d.groupBy("ID").agg(F.avg("Reading").alias("mean"), F.stddev_pop("Reading").alias("stddev"))
+    # Mean and population deviation in two exact passes, so they do not depend on row order.
+    means = d.groupBy("ID").agg((exact_sum("Reading") / F.count(F.lit(1))).alias("mean"))
+    dev = (F.col("Reading") - F.col("mean")) * (F.col("Reading") - F.col("mean"))
+    stats = d.join(means, "ID").groupBy("ID", "mean").agg(F.sqrt(exact_sum(dev) / F.count(F.lit(1))).alias("stddev"))
     j = d.join(stats, "ID").where(F.col("stddev") > 0)
     z = (F.col("Reading") - F.col("mean")) / F.col("stddev")
     return j.where(F.abs(F.col("Reading") - F.col("mean")) > F.lit(k) * F.col("stddev")).select(

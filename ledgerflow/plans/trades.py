@@ -195,11 +195,9 @@ def trade_summary_by_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_daily_net(spark: SparkSession, tables_dir: str) -> DataFrame:
     trades = decode_trades(_messages(spark, tables_dir)).where(F.col("CreatedTime").isNotNull())
     daily = trades.groupBy(F.to_date("CreatedTime").alias("day")).agg(
-        exact_sum("Buy").alias("TotalBuy"), exact_sum("Sell").alias("TotalSell"),
-        F.try_sum(F.coalesce(F.col("Buy"), F.lit(0.0)).try_cast("decimal(38,18)")
-                  - F.coalesce(F.col("Sell"), F.lit(0.0)).try_cast("decimal(38,18)")).alias("_net"),
+        exact_sum("Buy").alias("TotalBuy"), exact_sum("Sell").alias("TotalSell")
     )
-    net = F.coalesce(F.col("_net").cast("double"), F.coalesce("TotalBuy", F.lit(0.0)) - F.coalesce("TotalSell", F.lit(0.0)))
+    net = F.coalesce("TotalBuy", F.lit(0.0)) - F.coalesce("TotalSell", F.lit(0.0))
     return daily.select("day", "TotalBuy", "TotalSell", net.alias("Net"))
 
 
@@ -249,13 +247,10 @@ def trade_running_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     in range chunks of window starts with the sums of earlier chunks carried forward, so
     no single task sorts the whole history."""
     windows = window_totals(decode_trades(_messages(spark, tables_dir)))
-    net = (F.coalesce("TotalBuy", F.lit(0.0)).try_cast("decimal(38,18)")
-           - F.coalesce("TotalSell", F.lit(0.0)).try_cast("decimal(38,18)"))
-    nets = windows.select("start", net.alias("_net"), F.lit(0).alias("_all"))
-    running = running_sum(nets, "_all", ["start"], "_net", "_position")
-    return running.select(
-        "start", F.col("_net").cast("double").alias("net"), F.col("_position").cast("double").alias("position")
-    )
+    net = F.coalesce("TotalBuy", F.lit(0.0)) - F.coalesce("TotalSell", F.lit(0.0))
+    nets = windows.select("start", net.alias("net"), F.lit(0).alias("_all"))
+    running = running_sum(nets, "_all", ["start"], F.col("net").try_cast("decimal(38,18)"), "_position")
+    return running.select("start", "net", F.col("_position").cast("double").alias("position"))
 
 
 def trade_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
