@@ -11,7 +11,8 @@ import os
 import duckdb
 import pandas as pd
 
-REL_TOL = 1e-9
+# Sums and means are exact (order-independent), so results must match bit for bit.
+REL_TOL = 0.0
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
@@ -64,7 +65,7 @@ def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         if math.isinf(a) or math.isinf(b):
             return a == b
-        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=1e-9)
+        return a == b if REL_TOL == 0.0 else math.isclose(a, b, rel_tol=REL_TOL)
     return a == b
 
 
