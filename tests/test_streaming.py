@@ -94,3 +94,34 @@ def test_resumed_ingest_lands_every_record_once(spark, data_root):
     once = _multiset(customer_totals.invoice_bronze_ingest(spark, _sf(data_root)))
     resumed = _multiset(customer_totals.invoice_ingest_resume(spark, _sf(data_root)))
     assert resumed == once
+
+
+def test_trade_update_stream_matches_replay(spark):
+    from ledgerflow.plans import trades
+
+    folder = tables_folder()
+
+    def trade(ts, kind, amount):
+        return json.dumps({"CreatedTime": ts, "Type": kind, "Amount": amount, "BrokerCode": "B"})
+
+    # Made-up trades in four loads; the third load brings a trade behind the watermark.
+    loads = {
+        1: [("t1", trade("2026-03-01 10:01:00", "BUY", 5.0)), ("t2", trade("2026-03-01 10:20:00", "SELL", 2.0))],
+        2: [("t3", trade("2026-03-01 11:30:00", "BUY", 1.0))],
+        3: [("t4", trade("2026-03-01 10:05:00", "BUY", 50.0)), ("t5", trade("2026-03-01 11:01:00", "SELL", 3.0))],
+        4: [("t6", trade("2026-03-01 12:00:00", "HOLD", 9.0)), ("t7", trade("bad", "BUY", 1.0))],
+    }
+    rows = [(k, v, load) for load, rs in loads.items() for k, v in rs]
+    write_table(spark, folder, "trade_messages", rows, "key string, value string, load_id bigint")
+    replayed = _multiset(trades.trade_window_late_update(spark, folder))
+
+    run = run_dir(spark, "test-trade-stream")
+    topic, table = run + "/topic", run + "/table"
+    sink = BucketedUpsert(table, "start", "start timestamp_ntz, end timestamp_ntz, TotalBuy double, TotalSell double", 4)
+    sink.create_if_absent(spark)
+    for load, rs in loads.items():
+        spark.createDataFrame(rs, "key string, value string").coalesce(1).write.mode("append").parquet(topic)
+        stream = spark.readStream.schema("key string, value string").parquet(topic)
+        for_each_batch(trades.windowed_stream(stream), sink, run + "/checkpoint", "test-trade-stream", "update")
+    assert _multiset(sink.read(spark).select("start", "end", "TotalBuy", "TotalSell")) == replayed
+    assert (T(2026, 3, 1, 10, 0), T(2026, 3, 1, 10, 15), 5.0, 0.0) in replayed
