@@ -18,6 +18,7 @@ from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import SENSOR_FIELDS, STAND_IN_TOPIC_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.tables import read_table_stream
+from ledgerflow.streaming.sinks import BucketedUpsert
 
 SIZE, SLIDE = "15 minutes", "5 minutes"
 WATERMARK_DELAY = "30 minutes"
@@ -107,20 +108,33 @@ def _replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marked.withColumn("w", F.window("CreatedTime", SIZE, SLIDE)).where(counts_for_window("w.end", "watermark"))
 
 
-def sensor_peak_update_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Peak windows as an update-mode stream, one micro-batch per load, leaves them."""
+PEAK_SCHEMA = "start timestamp_ntz, end timestamp_ntz, MaxReading double"
+
+
+def _updated_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = _replayed(spark, tables_dir)
     return counted.groupBy("w").agg(F.max("Reading").alias("MaxReading")).select(
         F.col("w.start").alias("start"), F.col("w.end").alias("end"), "MaxReading"
     )
 
 
+def sensor_peak_update_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak windows as an update-mode stream, one micro-batch per load, leaves them,
+    upserted by window start into the summary table."""
+    table = BucketedUpsert(run_dir(spark, "sensor-peak-update") + "/summary", "start", PEAK_SCHEMA)
+    table.create_if_absent(spark)
+    table(_updated_peaks(spark, tables_dir), 0)
+    return table.read(spark).select("start", "end", "MaxReading")
+
+
 def sensor_peak_append_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak windows an append-mode stream has written once the last load is processed:
-    only windows closed by the final watermark."""
+    only windows closed by the final watermark, each appended once."""
     timed = _decoded(spark, tables_dir).where(F.col("CreatedTime").isNotNull())
     closed_by = final_watermark(timed, "CreatedTime", WATERMARK_DELAY)
-    return sensor_peak_update_mode(spark, tables_dir).where(F.col("end") <= closed_by)
+    folder = run_dir(spark, "sensor-peak-append") + "/summary"
+    _updated_peaks(spark, tables_dir).where(F.col("end") <= closed_by).write.mode("append").parquet(folder)
+    return spark.read.schema(PEAK_SCHEMA).parquet(folder)
 
 
 def sensor_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

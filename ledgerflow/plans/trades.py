@@ -18,6 +18,7 @@ from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import STAND_IN_TOPIC_SCHEMA, TRADE_FIELDS
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.tables import read_table_stream
+from ledgerflow.streaming.sinks import BucketedUpsert
 from ledgerflow.streaming.storage import delete_owned
 
 WINDOW = "15 minutes"
@@ -173,7 +174,12 @@ def late_update_windows(trades: DataFrame, delay: str = WATERMARK_DELAY) -> Data
 
 
 def trade_window_late_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_update_windows(decode_trades(_messages(spark, tables_dir)))
+    """Late-dropping 15-minute totals, upserted by window start into the summary table."""
+    schema = "start timestamp_ntz, end timestamp_ntz, TotalBuy double, TotalSell double"
+    table = BucketedUpsert(run_dir(spark, "trade-late-update") + "/summary", "start", schema)
+    table.create_if_absent(spark)
+    table(late_update_windows(decode_trades(_messages(spark, tables_dir))), 0)
+    return table.read(spark).select("start", "end", "TotalBuy", "TotalSell")
 
 
 def windowed_stream(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
