@@ -403,6 +403,11 @@ marks AS (
 ),
 wm AS (SELECT timed.*, marks.watermark FROM timed JOIN marks USING (load_id))"""
 
+TRADE_LATE_ROWS_SQL = f"""WITH {TRADES_WATERMARKED}
+SELECT key, CreatedTime, Type, Amount, BrokerCode, load_id, watermark,
+       CAST(floor(epoch(watermark - CreatedTime)) AS BIGINT) AS behind_seconds
+FROM wm WHERE CreatedTime < watermark"""
+
 TRADE_WINDOW_LATE_UPDATE_SQL = f"""WITH {TRADES_WATERMARKED}
 SELECT time_bucket(INTERVAL 15 MINUTE, CreatedTime) AS start,
        time_bucket(INTERVAL 15 MINUTE, CreatedTime) + INTERVAL 15 MINUTE AS "end",

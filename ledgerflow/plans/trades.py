@@ -182,6 +182,27 @@ def trade_window_late_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark).select("start", "end", "TotalBuy", "TotalSell")
 
 
+def trade_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trade rows that arrive behind a 30-minute watermark, written to a side table.
+
+    The watermark in force for a load is the largest event time of the earlier loads minus
+    30 minutes; a timed row earlier than it would be late to a watermarked stream, and
+    windows it belongs to may already be closed.  ``behind_seconds`` is how far behind.
+    """
+    timed = decode_trades(_messages(spark, tables_dir)).where(F.col("CreatedTime").isNotNull())
+    marked = with_watermark_in_force(timed, "load_id", "CreatedTime", WATERMARK_DELAY)
+    behind = F.floor(
+        (F.unix_micros(F.col("watermark").cast("timestamp")) - F.unix_micros(F.col("CreatedTime").cast("timestamp")))
+        / 1_000_000
+    ).cast("bigint")
+    late = marked.where(F.col("CreatedTime") < F.col("watermark")).select(
+        "key", "CreatedTime", "Type", "Amount", "BrokerCode", "load_id", "watermark", behind.alias("behind_seconds")
+    )
+    folder = run_dir(spark, "trade-late-rows") + "/late"
+    late.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def windowed_stream(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """The streaming form: watermark on event time, 15-minute totals (for update or append
     output modes, which drop rows behind the watermark)."""
