@@ -54,16 +54,23 @@ def _on_chunk_and_key(left: DataFrame, right: DataFrame, key: str):
     return (left["_pid"] == right["_pid"]) & left[key].eqNullSafe(right[key])
 
 
-def chunked_running_sum(chunked: DataFrame, key: str, order: list[str], value: Column | str, out: str) -> DataFrame:
+def chunked_running_sum(
+    chunked: DataFrame, key: str, order: list[str], value: Column | str, out: str, ties: bool = False
+) -> DataFrame:
     """Running sum of ``value`` per key in ``order`` over chunked rows (see ``key_chunks``).
 
     Each chunk sums its own rows; the sums of a key's earlier chunks are then added.  Only
     keys that continue from one chunk into the next need that carry, so the carried table has
     fewer rows than there are chunks and is broadcast.  Null while no value is non-null.
+    With ``ties`` (one order column), rows with equal order values all include each other,
+    so the result does not depend on how ties happen to be ordered.
     """
     v = F.col(value) if isinstance(value, str) else value
     c = chunked.withColumn("_v", v)
-    w = Window.partitionBy("_pid", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("_pid", key).orderBy(*order)
+    w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if ties else w.rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     local = c.withColumn("_local", F.sum("_v").over(w))
     totals = c.groupBy("_pid", key).agg(F.sum("_v").alias("_t"))
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -108,14 +115,14 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, aggregates: lis
 
     A row less than the gap after the previous row of its key joins that row's session;
     otherwise it starts a new one (Spark's ``session_window`` would also merge rows exactly
-    one gap apart).  Rows are split into range chunks, so a busy key is sessionised by
+    one gap apart).  Rows at equal times always share a session.  Rows are split into range chunks, so a busy key is sessionised by
     several tasks; session numbers are carried across chunk boundaries.
     """
     chunked = previous_in_key(key_chunks(df, key, [ts]), key, ts)
     starts = F.when(
         F.col("_prev").isNull() | ((_micros(ts) - _micros("_prev")) >= F.lit(gap_seconds * 1_000_000)), 1
     ).otherwise(0)
-    numbered = chunked_running_sum(chunked.withColumn("_starts", starts), key, [ts], "_starts", "session_id")
+    numbered = chunked_running_sum(chunked.withColumn("_starts", starts), key, [ts], "_starts", "session_id", ties=True)
     return numbered.groupBy(key, "session_id").agg(
         F.min(ts).alias("session_start"),
         (F.max(ts) + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),

@@ -143,7 +143,7 @@ o AS (
   FROM inv WHERE customer_id IS NOT NULL
 ), s AS (
   SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-            OVER (PARTITION BY customer_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+            OVER (PARTITION BY customer_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM o
 )
 SELECT customer_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS records,
@@ -279,13 +279,27 @@ o AS (
   FROM d WHERE CreatedTime IS NOT NULL AND BrokerCode IS NOT NULL
 ), s AS (
   SELECT *, sum(CASE WHEN prev IS NULL OR CreatedTime - prev >= INTERVAL 10 MINUTE THEN 1 ELSE 0 END)
-            OVER (PARTITION BY BrokerCode ORDER BY CreatedTime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+            OVER (PARTITION BY BrokerCode ORDER BY CreatedTime RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM o
 )
 SELECT BrokerCode, min(CreatedTime) AS session_start, max(CreatedTime) + INTERVAL 10 MINUTE AS session_end,
        count(*) AS trades, {_exact_sum('vol')} AS volume
 FROM s GROUP BY BrokerCode, sid"""
 
+BROKER_WINDOW_SHARE_SQL = f"""WITH {TRADES_DECODED},
+b AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, CreatedTime) AS start, BrokerCode,
+         {_exact_sum('Buy')} AS TotalBuy, {_exact_sum('Sell')} AS TotalSell
+  FROM d WHERE CreatedTime IS NOT NULL GROUP BY 1, 2
+), w AS (
+  SELECT time_bucket(INTERVAL 15 MINUTE, CreatedTime) AS start, {_exact_sum('Buy')} AS wbuy, {_exact_sum('Sell')} AS wsell
+  FROM d WHERE CreatedTime IS NOT NULL GROUP BY 1
+)
+SELECT b.start, b.start + INTERVAL 15 MINUTE AS "end", BrokerCode, TotalBuy, TotalSell,
+       CASE WHEN wbuy <> 0 THEN TotalBuy / wbuy END AS buy_share,
+       CASE WHEN wsell <> 0 THEN TotalSell / wsell END AS sell_share
+FROM b JOIN w USING (start) WHERE BrokerCode IS NOT NULL"""
+
 TRADE_QUARANTINE_SQL = f"""WITH {TRADES_DECODED}
 SELECT key, load_id,
   CASE WHEN NOT is_obj THEN 'unreadable' WHEN CreatedTime IS NULL THEN 'bad_time'
@@ -341,6 +355,19 @@ n AS (SELECT ID, CreatedTime AS gap_start, lead(CreatedTime) OVER (PARTITION BY
 SELECT ID, gap_start, gap_end, CAST(floor(epoch(gap_end - gap_start) / 60) AS BIGINT) AS gap_minutes
 FROM n WHERE gap_end - gap_start > INTERVAL 30 MINUTE"""
 
+SENSOR_SESSION_ACTIVITY_SQL = f"""WITH {SENSORS_DECODED},
+o AS (
+  SELECT ID, CreatedTime, Reading, lag(CreatedTime) OVER (PARTITION BY ID ORDER BY CreatedTime) AS prev
+  FROM d WHERE ID IS NOT NULL AND CreatedTime IS NOT NULL
+), s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR CreatedTime - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY ID ORDER BY CreatedTime RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM o
+)
+SELECT ID, min(CreatedTime) AS session_start, max(CreatedTime) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS readings, max(Reading) AS peak
+FROM s GROUP BY ID, sid"""
+
 SENSOR_SPIKES_SQL = f"""WITH {SENSORS_DECODED},
 c AS (SELECT * FROM d WHERE ID IS NOT NULL AND CreatedTime IS NOT NULL AND Reading IS NOT NULL),
 means AS (SELECT ID, {_exact_sum('Reading')} / count(*) AS mean FROM c GROUP BY ID),

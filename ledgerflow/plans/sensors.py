@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import decode_json, exact_sum, parse_strict_timestamp
 from ledgerflow.operators.watermark import counts_for_window, final_watermark, with_watermark_in_force
-from ledgerflow.operators.windows import silences
+from ledgerflow.operators.windows import sessions, silences
 from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import SENSOR_FIELDS, STAND_IN_TOPIC_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
@@ -189,6 +189,17 @@ def sensor_silence_gaps(spark: SparkSession, tables_dir: str, minutes: int = SIL
     return silences(d, "ID", "CreatedTime", minutes * 60)
 
 
+def sensor_session_activity(spark: SparkSession, tables_dir: str, gap_minutes: int = SILENCE_MINUTES) -> DataFrame:
+    """Bursts of readings per sensor: timed rows less than ``gap_minutes`` apart share a
+    session.  ``session_end`` is the last time plus the gap; ``readings`` counts rows and
+    ``peak`` is the largest non-null reading."""
+    d = _decoded(spark, tables_dir).where(F.col("ID").isNotNull() & F.col("CreatedTime").isNotNull())
+    return sessions(
+        d, "ID", "CreatedTime", gap_minutes * 60,
+        [F.count(F.lit(1)).alias("readings"), F.max("Reading").alias("peak")],
+    )
+
+
 def sensor_spikes(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
     d = _complete(spark, tables_dir)
     # Mean and population deviation in two exact passes, so they do not depend on row order.

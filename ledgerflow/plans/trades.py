@@ -219,6 +219,24 @@ def trade_summary_by_broker(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_totals(trades, ["BrokerCode"], extra=[F.count(F.lit(1)).alias("trades")])
 
 
+def broker_window_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each broker's bought and sold totals per 15-minute window and its share of the
+    window's totals (null when the window's total is null or 0).  Rows without a broker
+    count toward the window totals but get no row of their own."""
+    trades = decode_trades(_messages(spark, tables_dir))
+    per_broker = window_totals(trades, ["BrokerCode"]).where(F.col("BrokerCode").isNotNull())
+    per_window = window_totals(trades).select(
+        "start", F.col("TotalBuy").alias("_wbuy"), F.col("TotalSell").alias("_wsell")
+    )
+    def share(part: str, whole: str) -> Column:
+        return F.when(F.col(whole) != 0, F.col(part) / F.col(whole))
+
+    return per_broker.join(per_window, "start").select(
+        "start", "end", "BrokerCode", "TotalBuy", "TotalSell",
+        share("TotalBuy", "_wbuy").alias("buy_share"), share("TotalSell", "_wsell").alias("sell_share"),
+    )
+
+
 def trade_daily_net(spark: SparkSession, tables_dir: str) -> DataFrame:
     trades = decode_trades(_messages(spark, tables_dir)).where(F.col("CreatedTime").isNotNull())
     daily = trades.groupBy(F.to_date("CreatedTime").alias("day")).agg(

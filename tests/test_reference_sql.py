@@ -42,6 +42,8 @@ CASES = {
     "trade_quarantine": (trades.trade_quarantine, R.TRADE_QUARANTINE_SQL),
     "trade_window_late_update": (trades.trade_window_late_update, R.TRADE_WINDOW_LATE_UPDATE_SQL),
     "trade_late_rows": (trades.trade_late_rows, R.TRADE_LATE_ROWS_SQL),
+    "broker_window_share": (trades.broker_window_share, R.BROKER_WINDOW_SHARE_SQL),
+    "sensor_session_activity": (sensors.sensor_session_activity, R.SENSOR_SESSION_ACTIVITY_SQL),
     "sensor_decode": (sensors.sensor_decode, R.SENSOR_DECODE_SQL),
     "sensor_peak_by_sensor": (sensors.sensor_peak_by_sensor, R.SENSOR_PEAK_BY_SENSOR_SQL),
     "sensor_window_stats": (sensors.sensor_window_stats, R.SENSOR_WINDOW_STATS_SQL),
