@@ -43,6 +43,11 @@ class InvoiceFlow:
         self.log_path = f"{self.folder}/change_log"
         self.upsert = BucketedUpsert(self.gold_path, "customer_id", GOLD_TOTALS_SCHEMA, buckets)
         self._gold_mode: str | None = None
+        # Query names stay the same across restarts of this flow and differ between flows.
+        self._suffix = uuid.uuid4().hex[:8]
+
+    def name(self, query: str) -> str:
+        return f"{query}-{self._suffix}"
 
     def checkpoint(self, query: str) -> str:
         return f"{self.folder}/checkpoints/{query}"
@@ -51,7 +56,7 @@ class InvoiceFlow:
         """Land every topic record not yet landed in bronze."""
         records = read_topic_stream(self.spark, self.topic, TOPIC)
         bronze = decode_envelope(records).select("key", "value", "topic", "timestamp")
-        append_to(bronze, self.bronze, self.checkpoint("bronze"), "invoice-bronze")
+        append_to(bronze, self.bronze, self.checkpoint("bronze"), self.name("invoice-bronze"))
 
     def bronze_rows(self) -> DataFrame:
         return self.spark.read.schema(BRONZE_SCHEMA).parquet(self.bronze)
@@ -65,13 +70,15 @@ class InvoiceFlow:
         """Complete output: gold is the whole aggregate after each micro-batch."""
         self._gold_mode = "replace"
         sink = ReplaceTable(self.gold_table, f"{self.gold_path}/snapshots")
-        for_each_batch(self._totals_stream(), sink, self.checkpoint("gold"), "customer-totals-replace", "complete")
+        name = self.name("customer-totals-replace")
+        for_each_batch(self._totals_stream(), sink, self.checkpoint("gold"), name, "complete")
 
     def upsert_gold(self) -> None:
         """Update output: the changed customers of each micro-batch are merged into gold."""
         self._gold_mode = "upsert"
         self.upsert.create_if_absent(self.spark)
-        for_each_batch(self._totals_stream(), self.upsert, self.checkpoint("gold"), "customer-totals-upsert", "update")
+        name = self.name("customer-totals-upsert")
+        for_each_batch(self._totals_stream(), self.upsert, self.checkpoint("gold"), name, "update")
 
     def change_log(self) -> None:
         """Update output appended to an audit log, one partition per micro-batch (a replayed
@@ -87,7 +94,8 @@ class InvoiceFlow:
                 .parquet(path)
             )
 
-        for_each_batch(self._totals_stream(), log_batch, self.checkpoint("change-log"), "customer-totals-log", "update")
+        name = self.name("customer-totals-log")
+        for_each_batch(self._totals_stream(), log_batch, self.checkpoint("change-log"), name, "update")
 
     def reset_gold(self) -> None:
         """Drop the gold table and its checkpoint together; the next run recomputes from the

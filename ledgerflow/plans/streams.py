@@ -21,8 +21,9 @@ class SummaryTable:
     def __init__(self, spark: SparkSession, folder: str, name: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.query_name = name
-        self.table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:10]}"
+        suffix = uuid.uuid4().hex[:10]
+        self.query_name = f"{name}-{suffix}"
+        self.table = f"{name.replace('-', '_')}_{suffix}"
         self.checkpoint = f"{self.folder}/checkpoint"
 
     def reset(self) -> None:

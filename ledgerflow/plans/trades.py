@@ -122,7 +122,7 @@ def trade_topic_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     watcher = (
         read_table_stream(spark, topic, STAND_IN_TOPIC_SCHEMA)
         .writeStream.format("parquet")
-        .queryName("trade-topic-watch")
+        .queryName("trade-topic-watch-" + run.rsplit("-", 1)[-1])
         .option("checkpointLocation", run + "/watch-checkpoint")
         .trigger(processingTime="2 seconds")
         .start(seen)
