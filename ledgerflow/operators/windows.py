@@ -115,7 +115,8 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, aggregates: lis
 
     A row less than the gap after the previous row of its key joins that row's session;
     otherwise it starts a new one (Spark's ``session_window`` would also merge rows exactly
-    one gap apart).  Rows at equal times always share a session.  Rows are split into range chunks, so a busy key is sessionised by
+    one gap apart).  Rows at equal times always share a session.  Rows are split into
+    range chunks, so a busy key is sessionised by
     several tasks; session numbers are carried across chunk boundaries.
     """
     chunked = previous_in_key(key_chunks(df, key, [ts]), key, ts)

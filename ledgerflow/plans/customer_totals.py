@@ -209,7 +209,10 @@ def totals_over_published(spark: SparkSession, invoices: DataFrame, loads: int =
     messages = invoices.select(F.col("customer_id").alias("key"), json_encode(fields).alias("value"), "invoice_date")
     cut = invoices.agg(F.percentile_approx(F.unix_date(F.to_date("invoice_date")), 0.5)).first()[0]
     day = F.unix_date(F.to_date("invoice_date"))
-    parts = [messages.where(day <= cut), messages.where(~(day <= cut) | day.isNull())] if cut is not None and loads > 1 else [messages]
+    if cut is not None and loads > 1:
+        parts = [messages.where(day <= cut), messages.where(~(day <= cut) | day.isNull())]
+    else:
+        parts = [messages]
     for part in parts:
         publish(part.select("key", "value"), flow.topic, TOPIC)
         flow.ingest()

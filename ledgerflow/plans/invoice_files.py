@@ -76,7 +76,8 @@ def invoice_messages(files: DataFrame) -> DataFrame:
 def decoded_messages(spark: SparkSession, topic: str) -> DataFrame:
     """The messages of a folder topic decoded into key and the five invoice fields."""
     d = decode_envelope(read_topic(spark, topic, "invoices"))
-    return d.select("key", "value.invoice_id", "value.customer_id", "value.amount", "value.invoice_date", "value.due_date")
+    fields = ("invoice_id", "customer_id", "amount", "invoice_date", "due_date")
+    return d.select("key", *[f"value.{f}" for f in fields])
 
 
 def invoice_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

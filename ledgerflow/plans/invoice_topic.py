@@ -171,11 +171,14 @@ def customer_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     exact = F.col("amount").try_cast("decimal(38,18)")
     running = running_sum(f, "customer_id", ["timestamp", "partition", "offset"], exact, "running_total")
     return running.select(
-        "customer_id", "partition", "offset", "timestamp", "amount", F.col("running_total").cast("double").alias("running_total")
+        "customer_id", "partition", "offset", "timestamp", "amount",
+        F.col("running_total").cast("double").alias("running_total"),
     )
 
 
-def customer_activity_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def customer_activity_sessions(
+    spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS
+) -> DataFrame:
     """Activity sessions per customer: records less than the gap apart share a session."""
     f = _flat(spark, tables_dir).where(F.col("customer_id").isNotNull()).withColumn("ts", utc_wall_clock("timestamp"))
     return sessions(
@@ -269,7 +272,11 @@ def customer_totals_reconcile(spark: SparkSession, tables_dir: str, tolerance: f
     same = (F.col("prior_total").isNull() & F.col("new_total").isNull()) | (
         F.abs(F.col("prior_total") - F.col("new_total")) <= tolerance
     )
-    status = F.when(F.col("_seen").isNull(), "missing").when(F.coalesce(same, F.lit(False)), "same").otherwise("changed")
+    status = (
+        F.when(F.col("_seen").isNull(), "missing")
+        .when(F.coalesce(same, F.lit(False)), "same")
+        .otherwise("changed")
+    )
     known = both.select("customer_id", "prior_total", "new_total", status.alias("status"))
     new = r.join(p, "customer_id", "left_anti").select(
         "customer_id", F.lit(None).cast("double").alias("prior_total"), "new_total", F.lit("new").alias("status")
@@ -277,7 +284,9 @@ def customer_totals_reconcile(spark: SparkSession, tables_dir: str, tolerance: f
     return known.unionByName(new)
 
 
-def invoice_amount_anomaly(spark: SparkSession, tables_dir: str, threshold: float = 5.0, min_invoices: int = 5) -> DataFrame:
+def invoice_amount_anomaly(
+    spark: SparkSession, tables_dir: str, threshold: float = 5.0, min_invoices: int = 5
+) -> DataFrame:
     """Invoices far outside their customer's usual amounts.
 
     A customer's usual amount is the median of its amounts and the spread their median
