@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
@@ -40,17 +39,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
     It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session without that
-    setting gets a fresh folder of its own, which is then recorded in the session.
+    setting gets a fresh folder of its own, which becomes the session's checkpoint folder.
     """
     root = spark.conf.get(WORK_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {WORK_DIR_CONF} to a shared folder before running ledgerflow jobs")
-    root = tempfile.mkdtemp(prefix="ledgerflow-")
-    spark.conf.set(WORK_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -59,6 +56,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared work folder, so that later steps do not recompute them."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job, under the shared work folder."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

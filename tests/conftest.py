@@ -6,12 +6,8 @@ from ledgerflow.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    s = local_session(cores=4, shuffle_partitions=4, app="ledgerflow-tests")
-    work = str(tmp_path_factory.mktemp("work"))
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", work)
-    yield s
+def spark():
+    yield local_session(cores=4, shuffle_partitions=4, app="ledgerflow-tests")
 
 
 @pytest.fixture(scope="session")
