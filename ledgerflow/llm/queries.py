@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontamination, lines, personal_data, quality, secret_scan, sharding, simhash, toxicity
+from ledgerflow.llm import bpe, decontamination, lines, personal_data, quality, repeats, secret_scan, sharding, simhash, toxicity
 from ledgerflow.session import table_path
 
 #: Rank file in the folder that TOKENIZER_DIR names.
@@ -24,6 +24,11 @@ def vocabulary() -> bpe.Vocabulary:
     return bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur twice."""
+    return repeats.removal_report(_table(spark, tables_dir, "documents"))
+
+
 def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shard of each document, with its size."""
     return sharding.assign(_table(spark, tables_dir, "documents"))

@@ -15,19 +15,19 @@ ROWS_AT_ONCE = 500
 
 
 def per_text(
-    docs: DataFrame, make: Callable[[], Callable[[bytes], tuple]], fields: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, make: Callable[[], Callable[..., tuple]], fields: str, id_col: str = "doc_id", text_col: str = "text", *more: str
 ) -> DataFrame:
     """One row for each row of ``docs``: its id, then what the function made by ``make`` returns.
 
     ``make`` runs once in each task, so that tables and caches are built there once.  The
     function gets the whole text as UTF-8 bytes, or ``b""`` for null.  ``fields`` gives the
-    names and types of what it returns, as in ``"n long, kind string"``.  Other columns of
-    ``docs`` are not read.
+    names and types of what it returns, as in ``"n long, kind string"``.  The columns ``more``
+    are passed on to the function; others are not read.
     """
     results = _parse_datatype_string(fields)
     assert isinstance(results, StructType)
     schema = StructType([StructField(id_col, docs.schema[id_col].dataType), *results])
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"), *more)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,7 +35,8 @@ def per_text(
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                rows = [work(text or b"") for text in part.column(1).to_pylist()]
+                texts, *others = (column.to_pylist() for column in part.columns[1:])
+                rows = [work(text or b"", *values) for text, *values in zip(texts, *others)]
                 columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), list(arrow_schema)[1:])]
                 yield pa.RecordBatch.from_arrays([part.column(0).cast(arrow_schema[0].type), *columns], schema=arrow_schema)
 
