@@ -17,15 +17,29 @@ from ledgerflow.session import checkpointed
 MIN_CHARS = 20
 #: Characters in a block at least; long lines have longer ones, so that they do not have too many.
 BLOCK = 32
+#: Steps in which the lengths of half lines grow.
+STEP = 8
+#: So many line ids at most are broadcast; more are joined by shuffling the lines.
+BROADCAST = 4_000_000
 MARK = "\x00"
 
 
 def _halves(line: Column) -> Column:
-    """Hashes of the halves of a line, and of those that a line one character longer would have."""
-    n = F.char_length(line)
-    heads = (F.xxhash64(F.lit("head"), F.substring(line, F.lit(1), F.floor((n + more) / 2).cast("int"))) for more in (0, 1))
-    tails = (F.xxhash64(F.lit("tail"), F.substring(line, n + 1 - F.ceil((n + more) / 2).cast("int"), n)) for more in (0, 1))
-    return F.array_distinct(F.array(*heads, *tails))
+    """Hashes of a line's beginning and end, about half of it each.
+
+    The parts have lengths in steps of ``STEP``, so that lines which differ by one character
+    mostly have parts of the same lengths; where not, the line gets those of a longer one too.
+    """
+
+    def parts(more: int) -> tuple[Column, Column]:
+        head = F.floor((F.char_length(line) + more) / (2 * STEP)) * STEP
+        tail = F.floor((F.char_length(line) + more - head) / STEP) * STEP
+        return (
+            F.xxhash64(F.lit("head"), F.left(line, head.cast("int"))),
+            F.xxhash64(F.lit("tail"), F.right(line, tail.cast("int"))),
+        )
+
+    return F.array_distinct(F.array(*parts(0), *parts(1)))
 
 
 def _blocks(line: Column) -> Column:
@@ -65,6 +79,8 @@ def near_lines(lines: DataFrame) -> DataFrame:
     halves = lines.select("line_id", F.explode(_halves(F.col("line"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b").select("half")
     candidates = checkpointed(halves.join(shared, "half").select("line_id").distinct())
+    if candidates.count() <= BROADCAST:
+        candidates = F.broadcast(candidates)
     earliest = lines.join(candidates, "line_id").groupBy("line_id").agg(F.min(F.struct("place", "line")).alias("first"))
     blocks = checkpointed(earliest.select("line_id", "first.place", F.inline(_blocks(F.col("first.line")))))
     shared = blocks.groupBy("around").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b").select("around")
