@@ -27,7 +27,7 @@ from ledgerflow.llm.rows import per_text
 
 LENGTH = 200
 #: Bytes in an anchor.
-GRAM = 32
+GRAM = 16
 #: Bytes of text cut at a time, and bytes of pieces that a block gets on average.
 CHUNK, BLOCK = 4 << 20, 40 << 20
 
@@ -98,7 +98,7 @@ def _dealt(texts: list[tuple[int, int, bytes]], blocks: int, length: int) -> pa.
     known, known_block = _spans(pieces, length)[times[group] > 1], block[times[group] > 1]
     sent = first[np.argsort(block[first], kind="stable")]
     # one of two equal pieces is enough for others to be compared with
-    pack = zstandard.ZstdCompressor(level=1).compress
+    pack = zstandard.ZstdCompressor(level=3).compress
     rows = []
     edges = np.flatnonzero(np.diff(block[sent], prepend=-1, append=-1))
     for a, b in zip(edges, edges[1:]):
