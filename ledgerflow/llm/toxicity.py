@@ -16,8 +16,8 @@ from ledgerflow.llm.rows import per_text
 LABELLED = 3_000
 #: Lengths of word stems that can become terms, and how many terms there can be.
 STEM_LENGTHS, TERMS = range(4, 13), 500
-#: A term is in this part of the abusive texts at least, and is that much rarer in others.
-LEAST_SHARE, CONTRAST = 0.01, 20
+#: A term is in so many and in this part of the abusive texts at least, and is that much rarer in others.
+LEAST_TEXTS, LEAST_SHARE, CONTRAST = 5, 0.01, 20
 #: A stem is lengthened while it still covers this part of its texts.
 SAME = 0.95
 #: One edit is allowed for so many letters of a term.
@@ -149,7 +149,7 @@ def learn_terms(texts: DataFrame, totals: dict[int, int]) -> list[str]:
     marked = F.count_if(F.col("label") == 1)
     counts = stems.groupBy("stem").agg(marked.alias("marked"), (F.count("*") - marked).alias("clean"))
     rarer = F.col("clean") * CONTRAST * totals[1] <= F.col("marked") * totals[0]
-    telling = counts.where((F.col("marked") >= max(3, LEAST_SHARE * totals[1])) & rarer)
+    telling = counts.where((F.col("marked") >= max(LEAST_TEXTS, LEAST_SHARE * totals[1])) & rarer)
     best = telling.orderBy(F.desc("marked"), "stem").limit(TERMS * len(STEM_LENGTHS)).collect()
     marks = {row["stem"]: row["marked"] for row in best}
     terms = []
