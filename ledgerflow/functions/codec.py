@@ -18,9 +18,11 @@ NUMBER = "number"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 # Text layouts accepted by the strict parsers.
-TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}$"
-INTEGER_LAYOUT = r"^[+-]?[0-9]+$"
+#: White space that JSON allows, then an object.
+OBJECT_START = r"^[ \t\r\n]*\{"
+TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}\z"
+INTEGER_LAYOUT = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,7 +57,7 @@ def bytes_to_text(c: Column | str) -> Column:
 
 def object_fields(parsed: Column, text: Column, fields: Mapping[str, str]) -> Column:
     """Typed fields of an already parsed JSON value (see ``decode_json``)."""
-    is_object = parsed.isNotNull() & F.ltrim(text).startswith("{")
+    is_object = parsed.isNotNull() & text.rlike(OBJECT_START)
     members = []
     for name, kind in fields.items():
         path = "$." + name if name.isidentifier() else "$['" + name + "']"
@@ -152,4 +154,4 @@ def exact_sum(c: Column | str) -> Column:
 def is_json_object(text: Column | str) -> Column:
     """True when the text parses as JSON and is an object."""
     t = _col(text)
-    return F.coalesce(parse_single_json(t).isNotNull() & F.ltrim(t).startswith("{"), F.lit(False))
+    return F.coalesce(parse_single_json(t).isNotNull() & t.rlike(OBJECT_START), F.lit(False))

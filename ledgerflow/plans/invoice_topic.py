@@ -149,20 +149,18 @@ def top_customers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     """The ``n`` largest totals; equal totals ordered by customer id.  Spark keeps a top-n per
     partition and merges them, so no task sorts every customer."""
     top = _ranked_totals(spark, tables_dir).orderBy(
-        F.col("_exact").desc(), F.col("total_amount").desc(), F.col("customer_id").asc()
+        F.col("total_amount").desc(), F.col("_exact").desc(), F.col("customer_id").asc()
     ).limit(n)
-    w = Window.orderBy(F.col("_exact").desc(), F.col("total_amount").desc(), F.col("customer_id").asc())
+    w = Window.orderBy(F.col("total_amount").desc(), F.col("_exact").desc(), F.col("customer_id").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "total_amount")
 
 
 def customer_total_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense rank of every customer by exact total, largest first, and its share of the sum."""
-    totals = _ranked_totals(spark, tables_dir).withColumn(
-        "_key", F.coalesce("_exact", F.col("total_amount").try_cast("decimal(38,18)"))
-    )
+    totals = _ranked_totals(spark, tables_dir).withColumn("_key", F.struct("total_amount", "_exact"))
     ranked = dense_rank_desc(totals, "_key")
     grand = totals.agg(exact_sum("total_amount")).scalar()
-    return ranked.select("customer_id", "total_amount", "rank", (F.col("total_amount") / grand).alias("share"))
+    return ranked.select("customer_id", "total_amount", "rank", F.try_divide("total_amount", F.lit(grand)).alias("share"))
 
 
 def customer_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.merge import merge_rows
-from ledgerflow.streaming.storage import delete_owned
+from ledgerflow.streaming.storage import delete_owned, is_written
 
 
 def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
@@ -125,10 +125,11 @@ class BucketedUpsert:
             touched = [r[0] for r in src.select("bucket").distinct().collect()]
             if not touched:
                 return
-            current = self.read(spark).where(F.col("bucket").isin(touched))
-            merged = merge_rows(current, src, [self.key])
             stage = f"{self.path}/_staging/batch={epoch_id}"
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
+            if not is_written(spark, stage):  # else a crash may have left the table half replaced
+                current = self.read(spark).where(F.col("bucket").isin(touched))
+                merged = merge_rows(current, src, [self.key])
+                merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(stage)
             (
                 spark.read.schema(self.schema + ", bucket int")
                 .parquet(stage)

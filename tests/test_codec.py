@@ -82,3 +82,10 @@ def test_trailing_text_after_a_value_is_not_json(spark):
     # Made-up bodies: one value, then stray text.
     df = spark.createDataFrame([('{"a": 1} x',), ("[1]]",), ('{"a": 1}, 0',), ('  {"a": 1}  ',)], "v string")
     assert [r.o for r in df.select(is_json_object("v").alias("o")).collect()] == [False, False, False, True]
+
+
+def test_white_space_around_values(spark):
+    row = spark.createDataFrame([('\n\t{"a": 1}', "2026-01-02\n")], "body string, day string").select(
+        json_object("body", {"a": "number"}).alias("body"), parse_strict_date("day").alias("day")
+    ).first()
+    assert row.body.a == 1.0 and row.day is None
