@@ -114,7 +114,10 @@ class FuzzyTrie:
 
 
 def signals(terms: Iterable[str]) -> Callable[[str], tuple[float, float, float]]:
-    """A function that weighs a text's terms: those spelled right, misspelled ones, and quoted ones."""
+    """A function that weighs a text's terms: all unquoted ones, misspelled ones, and quoted ones.
+
+    Misspelled terms are half of the first weight, so they count even if no label shows any.
+    """
     trie = FuzzyTrie(terms)
     known: dict[str, int] = {}
 
@@ -133,7 +136,8 @@ def signals(terms: Iterable[str]) -> Callable[[str], tuple[float, float, float]]
             before, after = text[max(0, m.start() - CONTEXT) : m.start()], text[m.end() : m.end() + CONTEXT]
             quoted = _OPENED.search(before) and _CLOSED.search(after)
             counts[2 if quoted else known[m[0]] > 0] += 1
-        return math.log1p(counts[0]), math.log1p(counts[1]), math.log1p(counts[2])
+        plain, misspelled, quoted = map(math.log1p, counts)
+        return plain + misspelled / 2, misspelled, quoted
 
     return weigh
 
