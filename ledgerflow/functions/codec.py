@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # JSON scalar kinds a declared field may take; anything else in that field reads as null.
@@ -23,6 +23,8 @@ OBJECT_START = r"^[ \t\r\n]*\{"
 TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}\z"
 INTEGER_LAYOUT = r"^[+-]?[0-9]+\z"
+#: Bytes of JSON text up to which the parser is sure to have room for the result.
+MAX_JSON_BYTES = 100_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +42,14 @@ def parse_single_json(text: Column | str) -> Column:
 
 
 def _wrapped(t: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]")))
+    """The parsed text, or null if it is broken.  A text too large to parse is no broken text: it fails the job."""
+    too_large = F.when(F.octet_length(t) > MAX_JSON_BYTES, F.raise_error(F.lit("a JSON text is too large to parse, or broken")))
+    return F.coalesce(F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))), too_large)
+
+
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Of fields with equal names in one JSON object, the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _first_of_wrapped(wrapped: Column) -> Column:
@@ -92,6 +101,7 @@ def decode_json(df: DataFrame, text: Column | str, fields: Mapping[str, str], ou
     one-element ``explode``.  Filters on decoded fields therefore stay above the generator
     instead of being pushed down with the parse inlined into every predicate.
     """
+    allow_repeated_names(df.sparkSession)
     t = _col(text)
     staged = df.withColumn("_json_text", t).withColumn("_json_wrapped", _wrapped(F.col("_json_text")))
     parsed = staged.withColumn("_json", _first_of_wrapped(F.col("_json_wrapped"))).drop("_json_wrapped")
@@ -136,19 +146,29 @@ def utc_date(ts: Column | str) -> Column:
     return F.to_date(utc_wall_clock(ts))
 
 
+def exact_parts(c: Column | str) -> dict[str, Column]:
+    """A double split into parts whose sums are exact: the decimal of its shortest text form, as
+    ``whole`` and ``fraction``.  Values of 1e28 and more, infinite ones and NaN are the ``rest``."""
+    x = _col(c)
+    small = x.try_cast("decimal(38,18)")
+    fraction = small % F.lit(1)
+    whole = F.coalesce((small - fraction).cast("decimal(28,0)"), x.try_cast("decimal(28,0)"))
+    return {"whole": whole, "fraction": fraction, "rest": F.when(whole.isNull(), x)}
+
+
+def joined_parts(whole: Column, fraction: Column, rest: Column) -> Column:
+    """The sum whose ``exact_parts`` were summed one by one, rounded once to the nearest double."""
+    fraction = F.coalesce(fraction, F.lit(0))
+    exact = F.coalesce((whole.try_cast("decimal(19,0)") + fraction).cast("double"), whole.cast("double") + fraction.cast("double"))
+    return F.coalesce(exact + rest, exact, rest)
+
+
 def exact_sum(c: Column | str) -> Column:
-    """Sum of doubles that does not depend on row order.
+    """Sum of doubles that does not depend on row order, null when every value is null.
 
-    Each value is summed as the exact decimal of its shortest text form and the total is
-    rounded once to the nearest double.  Values outside the decimal range (or a total that
-    overflows it) fall back to a plain double sum.  Null when every value is null.
+    Only values of 1e28 and more are summed as doubles (see ``exact_parts``).
     """
-    x = _col(c)
-    as_dec = x.try_cast("decimal(38,18)")
-    exact = F.try_sum(as_dec)
-    return F.when(
-        (F.count(x) == F.count(as_dec)) & exact.isNotNull(), exact.cast("double")
-    ).otherwise(F.sum(x))
+    return joined_parts(*[F.sum(part) for part in exact_parts(c).values()])
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -29,3 +29,24 @@ def group_max(measure: str, out: str) -> Column:
 def row_count(df: DataFrame) -> DataFrame:
     """Number of rows, as a one-row DataFrame."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
+def quantile_grid(measure: str) -> Column:
+    """Approximate quantiles in steps of a hundredth: all that ``median_and_spread`` needs, in one pass."""
+    return F.percentile_approx(measure, [i / 100 for i in range(101)], 10000)
+
+
+def median_and_spread(grid: str) -> list[Column]:
+    """``median`` and ``mad``, the median distance from it, from a ``quantile_grid``."""
+    middle = F.col(grid)[50]
+    distances = F.array_sort(F.transform(grid, lambda quantile: F.abs(quantile - middle)))
+    return [middle.alias("median"), distances[50].alias("mad")]
+
+
+def robust_score(measure: str) -> Column:
+    """How many deviations a value lies from ``median``, where 1.4826 times ``mad`` counts as one.
+
+    Without any spread, every value but the median itself is infinitely far.
+    """
+    distance = F.abs(F.col(measure) - F.col("median"))
+    return F.when(F.col("mad") > 0, distance / (F.lit(1.4826) * F.col("mad"))).when(distance > 0, float("inf")).otherwise(0.0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.codec import exact_parts, joined_parts
 from ledgerflow.session import ensure_checkpoint_dir
 
 
@@ -54,10 +55,10 @@ def _on_chunk_and_key(left: DataFrame, right: DataFrame, key: str):
     return (left["_pid"] == right["_pid"]) & left[key].eqNullSafe(right[key])
 
 
-def chunked_running_sum(
-    chunked: DataFrame, key: str, order: list[str], value: Column | str, out: str, ties: bool = False
+def chunked_running_sums(
+    chunked: DataFrame, key: str, order: list[str], values: dict[str, Column], ties: bool = False
 ) -> DataFrame:
-    """Running sum of ``value`` per key in ``order`` over chunked rows (see ``key_chunks``).
+    """Running sums per key in ``order`` over chunked rows (see ``key_chunks``), named as in ``values``.
 
     Each chunk sums its own rows; the sums of a key's earlier chunks are then added.  Only
     keys that continue from one chunk into the next need that carry, so the carried table has
@@ -65,28 +66,23 @@ def chunked_running_sum(
     With ``ties`` (one order column), rows with equal order values all include each other,
     so the result does not depend on how ties happen to be ordered.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    c = chunked.withColumn("_v", v)
     w = Window.partitionBy("_pid", key).orderBy(*order)
-    w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if ties else w.rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = c.withColumn("_local", F.sum("_v").over(w))
-    totals = c.groupBy("_pid", key).agg(F.sum("_v").alias("_t"))
+    between = w.rangeBetween if ties else w.rowsBetween
+    w = between(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.select("*", *[F.sum(v).over(w).alias(f"_local_{n}") for n, v in values.items()])
+    totals = chunked.groupBy("_pid", key).agg(*[F.sum(v).alias(n) for n, v in values.items()])
     carry = totals.select(
         F.col("_pid").alias("_cpid"),
         F.col(key).alias("_ckey"),
-        F.sum("_t").over(earlier).alias("_before"),
+        *[F.sum(n).over(earlier).alias(f"_before_{n}") for n in values],
         F.count(F.lit(1)).over(earlier).alias("_earlier"),
     ).where(F.col("_earlier") > 0)
     joined = local.join(
         F.broadcast(carry), (local["_pid"] == carry["_cpid"]) & local[key].eqNullSafe(carry["_ckey"]), "left"
     )
-    total = F.when(F.col("_local").isNull() & F.col("_before").isNull(), F.lit(None)).otherwise(
-        F.coalesce("_local", F.lit(0)) + F.coalesce("_before", F.lit(0))
-    )
-    return joined.withColumn(out, total).drop("_v", "_local", "_cpid", "_ckey", "_before", "_earlier")
+    sums = {n: F.coalesce(F.col(f"_local_{n}") + F.col(f"_before_{n}"), f"_local_{n}", f"_before_{n}") for n in values}
+    return joined.select(*chunked.columns, *[total.alias(n) for n, total in sums.items()])
 
 
 def previous_in_key(chunked: DataFrame, key: str, ts: str, out: str = "_prev") -> DataFrame:
@@ -123,7 +119,7 @@ def sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, aggregates: lis
     starts = F.when(
         F.col("_prev").isNull() | ((_micros(ts) - _micros("_prev")) >= F.lit(gap_seconds * 1_000_000)), 1
     ).otherwise(0)
-    numbered = chunked_running_sum(chunked.withColumn("_starts", starts), key, [ts], "_starts", "session_id", ties=True)
+    numbered = chunked_running_sums(chunked, key, [ts], {"session_id": starts}, ties=True)
     return numbered.groupBy(key, "session_id").agg(
         F.min(ts).alias("session_start"),
         (F.max(ts) + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("session_end"),
@@ -145,7 +141,9 @@ def silences(df: DataFrame, key: str, ts: str, min_seconds: int) -> DataFrame:
     )
 
 
-def running_sum(df: DataFrame, key: str, order: list[str], value: Column | str, out: str) -> DataFrame:
-    """Running sum of ``value`` per key in ``order`` (ties broken by the order columns);
-    null while no value is non-null.  Skew-proof: see ``chunked_running_sum``."""
-    return chunked_running_sum(key_chunks(df, key, order), key, order, value, out).drop("_pid")
+def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
+    """Running sum of the doubles ``value`` per key in ``order``, exact as in ``exact_sum``; null
+    while no value is non-null.  A busy key is summed by several tasks (see ``key_chunks``)."""
+    parts = {f"_{name}": part for name, part in exact_parts(value).items()}
+    summed = chunked_running_sums(key_chunks(df, key, order), key, order, parts)
+    return summed.withColumn(out, joined_parts(*map(F.col, parts))).drop("_pid", *parts)

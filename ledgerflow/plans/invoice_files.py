@@ -13,7 +13,7 @@ from ledgerflow.functions.codec import json_encode, utc_date
 from ledgerflow.plans.customer_totals import InvoiceFlow
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.json_files import invoice_objects, parse_invoice_files
-from ledgerflow.sources.topics import decode_envelope, publish, read_topic
+from ledgerflow.sources.topics import decode_envelope, publish, read_archive
 
 TEXT_FIELDS = ("invoice_id", "customer_id", "invoice_date", "due_date")
 
@@ -75,7 +75,7 @@ def invoice_messages(files: DataFrame) -> DataFrame:
 
 def decoded_messages(spark: SparkSession, topic: str) -> DataFrame:
     """The messages of a folder topic decoded into key and the five invoice fields."""
-    d = decode_envelope(read_topic(spark, topic, "invoices"))
+    d = decode_envelope(read_archive(spark, topic, "invoices")).distinct()
     fields = ("invoice_id", "customer_id", "amount", "invoice_date", "due_date")
     return d.select("key", *[f"value.{f}" for f in fields])
 

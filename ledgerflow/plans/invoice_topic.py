@@ -19,12 +19,12 @@ from ledgerflow.functions.codec import (
     utc_date,
     utc_wall_clock,
 )
-from ledgerflow.operators.aggregates import keyed_total
+from ledgerflow.operators.aggregates import keyed_total, median_and_spread, quantile_grid, robust_score
 from ledgerflow.operators.ranking import dense_rank_desc
 from ledgerflow.operators.windows import running_sum, sessions
 from ledgerflow.schemas import INVOICE_FIELDS
 from ledgerflow.session import run_dir, table_path, use_utc
-from ledgerflow.sources.topics import decode_envelope, read_topic
+from ledgerflow.sources.topics import decode_envelope, read_archive
 
 INVOICES_TOPIC = "invoices"
 SESSION_GAP_SECONDS = 30 * 60
@@ -32,21 +32,23 @@ LATE_BOOKING_DAYS = 30
 
 
 def topic_records(spark: SparkSession, tables_dir: str, topic: str = INVOICES_TOPIC) -> DataFrame:
+    """Records as archived, some of them several times."""
     use_utc(spark)
-    return read_topic(spark, table_path(tables_dir, "invoice_records"), topic)
+    return read_archive(spark, table_path(tables_dir, "invoice_records"), topic)
 
 
 def decoded_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records: ``key, value, topic, timestamp, partition, offset``."""
-    return decode_envelope(topic_records(spark, tables_dir))
+    return decode_envelope(topic_records(spark, tables_dir)).distinct()
 
 
-def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = decoded_invoices(spark, tables_dir)
+def _flat(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Record and invoice columns, with ``partition`` and ``offset``.  Archive copies are removed
+    from these few columns, so that no message body is shuffled."""
+    d = decode_envelope(topic_records(spark, tables_dir))
     return d.select(
-        "key", "partition", "offset", "timestamp", "value",
-        *[F.col(f"value.{f}").alias(f) for f in ("invoice_id", "customer_id", "amount", "invoice_date", "due_date")],
-    )
+        "partition", "offset", *[F.col(c if c in d.columns else f"value.{c}").alias(c) for c in columns]
+    ).distinct()
 
 
 def invoice_topic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,11 +58,11 @@ def invoice_topic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time total per exact customer id (null ids one group); republished messages count."""
-    return keyed_total(_flat(spark, tables_dir), ["customer_id"], "amount")
+    return keyed_total(_flat(spark, tables_dir, "customer_id", "amount"), ["customer_id"], "amount")
 
 
 def customer_invoice_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _flat(spark, tables_dir)
+    f = _flat(spark, tables_dir, "customer_id", "amount")
     total = exact_sum("amount")
     return f.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("records"),
@@ -73,7 +75,7 @@ def customer_invoice_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _flat(spark, tables_dir).withColumn("month", F.trunc(utc_date("timestamp"), "month"))
+    f = _flat(spark, tables_dir, "customer_id", "timestamp", "amount").withColumn("month", F.trunc(utc_date("timestamp"), "month"))
     return f.groupBy("customer_id", "month").agg(
         F.count(F.lit(1)).alias("records"), exact_sum("amount").alias("total_amount")
     )
@@ -89,25 +91,25 @@ def _totals_by_date(f: DataFrame, text_col: str, out: str) -> DataFrame:
 
 def invoice_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice count and amount per invoice date; unreadable dates form one null row."""
-    f = _flat(spark, tables_dir).withColumn("_d", F.col("invoice_date"))
+    f = _flat(spark, tables_dir, "invoice_date", "amount").withColumn("_d", F.col("invoice_date"))
     return _totals_by_date(f.drop("invoice_date"), "_d", "invoice_date")
 
 
 def invoice_due_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice count and amount falling due per due date; unreadable dates form one null row."""
-    f = _flat(spark, tables_dir).withColumn("_d", F.col("due_date"))
+    f = _flat(spark, tables_dir, "due_date", "amount").withColumn("_d", F.col("due_date"))
     return _totals_by_date(f.drop("due_date"), "_d", "due_date")
 
 
 def invoice_hourly_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _flat(spark, tables_dir)
+    f = _flat(spark, tables_dir, "timestamp", "amount")
     return f.groupBy(F.window(utc_wall_clock("timestamp"), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("records"), exact_sum("amount").alias("total_amount")
     ).select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "records", "total_amount")
 
 
 def customer_first_last(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _flat(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    f = _flat(spark, tables_dir, "customer_id", "invoice_id", "timestamp").where(F.col("customer_id").isNotNull())
     return f.groupBy("customer_id").agg(
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
@@ -118,7 +120,7 @@ def customer_first_last(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_hitter_customers(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Customers with at least ``min_share`` of all records (the topic's hot keys)."""
-    counts = _flat(spark, tables_dir).groupBy("customer_id").agg(F.count(F.lit(1)).alias("records"))
+    counts = _flat(spark, tables_dir, "customer_id").groupBy("customer_id").agg(F.count(F.lit(1)).alias("records"))
     total = counts.agg(F.sum("records")).scalar()
     return counts.where(
         F.col("customer_id").isNotNull() & (F.col("records") >= F.lit(min_share) * total)
@@ -127,7 +129,7 @@ def heavy_hitter_customers(spark: SparkSession, tables_dir: str, min_share: floa
 
 def distinct_customers_daily_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Records and approximate distinct customers per UTC day (HyperLogLog++)."""
-    f = _flat(spark, tables_dir).where(F.col("customer_id").isNotNull())
+    f = _flat(spark, tables_dir, "customer_id", "timestamp").where(F.col("customer_id").isNotNull())
     return f.groupBy(utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("customer_id", rsd).alias("customers"),
@@ -135,7 +137,7 @@ def distinct_customers_daily_approx(spark: SparkSession, tables_dir: str, rsd: f
 
 
 def _ranked_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _flat(spark, tables_dir)
+    f = _flat(spark, tables_dir, "customer_id", "amount")
     exact = F.try_sum(F.col("amount").try_cast("decimal(38,18)"))
     return (
         f.groupBy("customer_id")
@@ -165,20 +167,16 @@ def customer_total_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running total per customer after each record, in (timestamp, partition, offset) order."""
-    f = _flat(spark, tables_dir).where(F.col("customer_id").isNotNull())
-    exact = F.col("amount").try_cast("decimal(38,18)")
-    running = running_sum(f, "customer_id", ["timestamp", "partition", "offset"], exact, "running_total")
-    return running.select(
-        "customer_id", "partition", "offset", "timestamp", "amount",
-        F.col("running_total").cast("double").alias("running_total"),
-    )
+    f = _flat(spark, tables_dir, "customer_id", "timestamp", "amount").where(F.col("customer_id").isNotNull())
+    running = running_sum(f, "customer_id", ["timestamp", "partition", "offset"], "amount", "running_total")
+    return running.select("customer_id", "partition", "offset", "timestamp", "amount", "running_total")
 
 
 def customer_activity_sessions(
     spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Activity sessions per customer: records less than the gap apart share a session."""
-    f = _flat(spark, tables_dir).where(F.col("customer_id").isNotNull()).withColumn("ts", utc_wall_clock("timestamp"))
+    f = _flat(spark, tables_dir, "customer_id", "timestamp", "amount").where(F.col("customer_id").isNotNull()).withColumn("ts", utc_wall_clock("timestamp"))
     return sessions(
         f, "customer_id", "ts", gap_seconds,
         [F.count(F.lit(1)).alias("records"), exact_sum("amount").alias("total_amount")],
@@ -187,7 +185,7 @@ def customer_activity_sessions(
 
 def invoice_dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current record per invoice id: latest timestamp, then partition, then offset."""
-    f = _flat(spark, tables_dir).where(F.col("invoice_id").isNotNull())
+    f = _flat(spark, tables_dir, "invoice_id", "customer_id", "amount", "invoice_date", "due_date", "timestamp").where(F.col("invoice_id").isNotNull())
     latest = F.max(
         F.struct("timestamp", "partition", "offset", "customer_id", "amount", "invoice_date", "due_date")
     )
@@ -198,7 +196,7 @@ def invoice_dedup_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_totals_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals per customer counting each invoice id once (its latest record)."""
-    f = _flat(spark, tables_dir)
+    f = _flat(spark, tables_dir, "invoice_id", "customer_id", "amount")
     kept = invoice_dedup_latest(spark, tables_dir).select("customer_id", "amount")
     unnumbered = f.where(F.col("invoice_id").isNull()).select("customer_id", "amount")
     return kept.unionByName(unnumbered).groupBy("customer_id").agg(
@@ -231,7 +229,7 @@ def invoice_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = decoded.select(
         bytes_to_text("key").alias("key"), F.col("_value").alias("value"), "topic", "timestamp", "partition", "offset",
         quarantine_reason(F.col("_text"), F.col("_value")).alias("reason"),
-    ).withColumn("passed", F.col("reason").isNull())
+    ).distinct().withColumn("passed", F.col("reason").isNull())
     folder = run_dir(spark, "invoice-quarantine") + "/checked"
     checked.write.mode("overwrite").partitionBy("passed").parquet(folder)
     table = spark.read.parquet(folder)
@@ -244,12 +242,12 @@ def clean_invoices(spark: SparkSession, checked_folder: str) -> DataFrame:
 
 
 def invoice_key_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _flat(spark, tables_dir)
+    f = _flat(spark, tables_dir, "key", "customer_id")
     return f.where(~F.col("key").eqNullSafe(F.col("customer_id"))).select("partition", "offset", "key", "customer_id")
 
 
 def invoice_booking_lag(spark: SparkSession, tables_dir: str, late_days: int = LATE_BOOKING_DAYS) -> DataFrame:
-    f = _flat(spark, tables_dir).withColumn("_inv", parse_strict_date(F.col("invoice_date")))
+    f = _flat(spark, tables_dir, "invoice_date", "timestamp").withColumn("_inv", parse_strict_date(F.col("invoice_date")))
     f = f.where(F.col("_inv").isNotNull()).withColumn("day", utc_date("timestamp"))
     lag = F.datediff("day", "_inv")
     return f.withColumn("lag", lag).groupBy("day").agg(
@@ -287,26 +285,17 @@ def invoice_amount_anomaly(
 ) -> DataFrame:
     """Invoices far outside their customer's usual amounts.
 
-    A customer's usual amount is the median of its amounts and the spread their median
-    absolute deviation (both approximate quantiles, computed per customer in one pass each).
-    An invoice is flagged when its robust score |amount − median| / (1.4826 · MAD) exceeds
-    ``threshold``; customers with fewer than ``min_invoices`` amounts are not scored.  When
-    the MAD is 0, any amount different from the median is flagged.
+    An invoice is flagged when its ``robust_score`` against its customer's amounts exceeds
+    ``threshold``.  Customers with fewer than ``min_invoices`` amounts have no usual amount yet;
+    theirs are compared with the amounts of all customers.
     """
-    f = _flat(spark, tables_dir).where(F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
-    medians = f.groupBy("customer_id").agg(
-        F.percentile_approx("amount", 0.5, 10000).alias("median"), F.count(F.lit(1)).alias("n")
-    ).where(F.col("n") >= min_invoices)
-    with_median = f.join(medians, "customer_id")
-    mads = with_median.groupBy("customer_id").agg(
-        F.percentile_approx(F.abs(F.col("amount") - F.col("median")), 0.5, 10000).alias("mad")
-    )
-    scored = with_median.join(mads, "customer_id").withColumn(
-        "score",
-        F.when(F.col("mad") > 0, F.abs(F.col("amount") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))).when(
-            F.col("amount") != F.col("median"), F.lit(float("inf"))
-        ).otherwise(F.lit(0.0)),
-    )
+    f = _flat(spark, tables_dir, "customer_id", "invoice_id", "timestamp", "amount")
+    f = f.where(F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
+    everyone = f.agg(quantile_grid("amount")).scalar()
+    grids = f.groupBy("customer_id").agg(quantile_grid("amount").alias("own"), F.count(F.lit(1)).alias("n"))
+    usual = grids.withColumn("grid", F.when(F.col("n") >= min_invoices, F.col("own")).otherwise(everyone))
+    usual = usual.select("customer_id", *median_and_spread("grid"))
+    scored = f.join(usual, "customer_id").withColumn("score", robust_score("amount"))
     return scored.where(F.col("score") > threshold).select(
         "customer_id", "invoice_id", "partition", "offset", "timestamp", "amount", "median", "mad", "score"
     )

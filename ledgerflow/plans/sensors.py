@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import decode_json, exact_sum, parse_strict_timestamp
+from ledgerflow.operators.aggregates import median_and_spread, quantile_grid, robust_score
 from ledgerflow.operators.watermark import counts_for_window, final_watermark, with_watermark_in_force
 from ledgerflow.operators.windows import sessions, silences
 from ledgerflow.plans.streams import SummaryTable
@@ -240,20 +241,13 @@ def sensor_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float
 
     The profile is learned per sensor and hour of day: median and median absolute deviation
     of readings (approximate quantiles), robust to the sentinels and spikes the data holds.
-    The score is |Reading − median| / (1.4826 · MAD); a reading is anomalous when the score
-    exceeds ``threshold``, when it is the ``-9999.0`` sentinel, or when its profile has
-    no spread and it differs from the median.
+    A reading is anomalous when its ``robust_score`` exceeds ``threshold``, or when it is the
+    ``-9999.0`` sentinel.
     """
     d = _complete(spark, tables_dir).withColumn("hour", F.hour("CreatedTime"))
-    profile = d.groupBy("ID", "hour").agg(F.percentile_approx("Reading", 0.5, 10000).alias("median"))
-    with_median = d.join(profile, ["ID", "hour"])
-    spread = with_median.groupBy("ID", "hour").agg(
-        F.percentile_approx(F.abs(F.col("Reading") - F.col("median")), 0.5, 10000).alias("mad")
-    )
-    scored = with_median.join(spread, ["ID", "hour"])
-    dev = F.abs(F.col("Reading") - F.col("median"))
-    score = F.when(F.col("mad") > 0, dev / (F.lit(1.4826) * F.col("mad"))).when(dev > 0, F.lit(float("inf"))).otherwise(0.0)
-    return scored.select("ID", "CreatedTime", "Reading", "hour", "median", "mad", score.alias("score")).withColumn(
+    grids = d.groupBy("ID", "hour").agg(quantile_grid("Reading").alias("grid"))
+    scored = d.join(grids.select("ID", "hour", *median_and_spread("grid")), ["ID", "hour"]).withColumn("score", robust_score("Reading"))
+    return scored.select("ID", "CreatedTime", "Reading", "hour", "median", "mad", "score").withColumn(
         "anomaly", (F.col("score") > threshold) | (F.col("Reading") == -9999.0)
     )
 
@@ -261,7 +255,7 @@ def sensor_anomaly_model(spark: SparkSession, tables_dir: str, threshold: float
 def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster sensors by daily profile: mean reading per hour of day, sentinels excluded and
     missing hours filled with the sensor's overall mean.  k-means iterates until the centres
-    stop moving (assignments settle) or 50 rounds.  One feature row per sensor is iterated
+    stop moving, which is when assignments have settled.  One feature row per sensor is iterated
     over, so the iterations cost little next to the aggregation that builds the profiles."""
     d = _complete(spark, tables_dir).where(F.col("Reading") != -9999.0)
     per_hour = d.groupBy("ID", F.hour("CreatedTime").alias("hour")).agg(F.avg("Reading").alias("m"))
@@ -273,7 +267,7 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, se
     features = VectorAssembler(inputCols=[f"h{h}" for h in hours], outputCol="features").transform(filled)
     cached = features.persist()
     try:
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-4, featuresCol="features", predictionCol="cluster").fit(cached)
+        model = KMeans(k=k, seed=seed, maxIter=1_000_000, tol=1e-9, featuresCol="features", predictionCol="cluster").fit(cached)
     finally:
         cached.unpersist()
     out = model.transform(features)

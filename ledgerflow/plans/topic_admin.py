@@ -8,13 +8,14 @@ ever sorted inside a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import bytes_to_text, decode_json, utc_date
+from ledgerflow.operators.windows import key_chunks, previous_in_key
 from ledgerflow.schemas import INVOICE_FIELDS, TOPIC_RECORD_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
-from ledgerflow.sources.topics import publish, read_topic
+from ledgerflow.sources.topics import publish, read_archive, read_topic
 
 INVOICES_TOPIC = "invoices"
 
@@ -37,26 +38,17 @@ def topic_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def offset_gaps(offsets: DataFrame) -> DataFrame:
     """Missing offset ranges per ``(topic, partition)`` from a table of present offsets.
 
-    An offset ``o`` ends a run when ``o + 1`` is absent, and ``p`` starts one when ``p − 1``
-    is absent (both found with anti-joins, spread by offset).  Only these run ends and
-    starts, one pair per gap, are then put in order within their partition and paired.
+    Each offset is compared with the one before it.  A topic partition is put in order by
+    several tasks (see ``key_chunks``).
     """
-    s = offsets.select("topic", "partition", "offset").distinct()
-    nxt = s.select("topic", "partition", (F.col("offset") - 1).alias("offset"))
-    prv = s.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
-    ends = s.join(nxt, ["topic", "partition", "offset"], "left_anti")
-    starts = s.join(prv, ["topic", "partition", "offset"], "left_anti")
-    w = Window.partitionBy("topic", "partition").orderBy("offset")
-    e = ends.withColumn("i", F.row_number().over(w))
-    # The first run start of a partition is its smallest offset, not the end of a gap.
-    b = starts.withColumn("i", F.row_number().over(w) - 1).where(F.col("i") >= 1)
-    gaps = e.alias("e").join(b.alias("b"), ["topic", "partition", "i"])
-    return gaps.select(
-        "topic",
-        "partition",
-        (F.col("e.offset") + 1).alias("gap_start"),
-        (F.col("b.offset") - 1).alias("gap_end"),
-        (F.col("b.offset") - F.col("e.offset") - 1).alias("missing"),
+    present = offsets.select(F.struct("topic", "partition").alias("log"), "offset").distinct()
+    pairs = previous_in_key(key_chunks(present, "log", ["offset"]), "log", "offset")
+    return pairs.where(F.col("offset") - F.col("_prev") > 1).select(
+        "log.topic",
+        "log.partition",
+        (F.col("_prev") + 1).alias("gap_start"),
+        (F.col("offset") - 1).alias("gap_end"),
+        (F.col("offset") - F.col("_prev") - 1).alias("missing"),
     )
 
 
@@ -65,18 +57,20 @@ def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    a = _archive(spark, tables_dir).distinct()
+    size = F.octet_length("value").alias("size")
+    a = _archive(spark, tables_dir).select("topic", "partition", "offset", "timestamp", "key", size).distinct()
     return a.groupBy("topic", utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.count(F.when(F.col("size").isNull(), 1)).alias("null_values"),
         F.count_distinct("key").alias("distinct_keys"),
     )
 
 
 def key_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of the invoices topic found in more than one partition."""
-    records = read_topic(spark, table_path(tables_dir, "invoice_records"), INVOICES_TOPIC).where(F.col("key").isNotNull())
+    records = read_archive(spark, table_path(tables_dir, "invoice_records"), INVOICES_TOPIC).where(F.col("key").isNotNull())
+    records = records.select("key", "partition", "offset").distinct()
     per = records.groupBy("key", "partition").agg(F.count(F.lit(1)).alias("n"))
     return (
         per.groupBy("key")
@@ -97,7 +91,7 @@ def key_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_topic_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key-compacted view: the latest record per (partition, key); a null value deletes."""
-    records = read_topic(spark, table_path(tables_dir, "invoice_records"), INVOICES_TOPIC).where(F.col("key").isNotNull())
+    records = read_archive(spark, table_path(tables_dir, "invoice_records"), INVOICES_TOPIC).where(F.col("key").isNotNull())
     latest = records.groupBy("partition", "key").agg(F.max(F.struct("offset", "timestamp", "value")).alias("w"))
     alive = latest.where(F.col("w.value").isNotNull()).withColumn("_text", bytes_to_text(F.col("w.value")))
     decoded = decode_json(alive, "_text", INVOICE_FIELDS, "v")

@@ -294,8 +294,7 @@ def trade_running_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = window_totals(decode_trades(_messages(spark, tables_dir)))
     net = F.coalesce("TotalBuy", F.lit(0.0)) - F.coalesce("TotalSell", F.lit(0.0))
     nets = windows.select("start", net.alias("net"), F.lit(0).alias("_all"))
-    running = running_sum(nets, "_all", ["start"], F.col("net").try_cast("decimal(38,18)"), "_position")
-    return running.select("start", "net", F.col("_position").cast("double").alias("position"))
+    return running_sum(nets, "_all", ["start"], "net", "position").select("start", "net", "position")
 
 
 def trade_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import NUMBER, parse_single_json
+from ledgerflow.functions.codec import NUMBER, allow_repeated_names, parse_single_json
 from ledgerflow.schemas import INVOICE_FIELDS
 
 _ALLOWED = {"string": ("STRING", "VOID")}
@@ -34,6 +34,7 @@ def _type_check(kind: str):
 def parse_invoice_files(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``objects`` (array of member maps, null when invalid), ``status``, ``invoices`` and
     ``incomplete`` (objects lacking one of the five fields) to each file row."""
+    allow_repeated_names(files.sparkSession)
     staged = files.withColumn("_array", F.try_variant_get(parse_single_json(F.col(body)), "$", "array<variant>"))
     staged = staged.withColumn(
         "_objects", F.transform("_array", lambda e: F.try_variant_get(e, "$", "map<string,variant>"))

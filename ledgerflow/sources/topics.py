@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,12 +56,20 @@ TopicSource = "str | KafkaConnection"
 
 
 def read_topic(spark: SparkSession, source: str | KafkaConnection, topic: str) -> DataFrame:
-    """Bounded read of a whole topic, each ``(partition, offset)`` once.
+    """Bounded read of a whole topic, each ``(partition, offset)`` once, with all record columns.
 
-    For a folder, rows of other topics are skipped and repeated archive rows (equal topic,
-    partition and offset, which are whole copies) count once.  Copies are removed as whole
-    rows: a hash aggregate with no buffers, combined on each partition before the shuffle,
-    where keeping one row per ``(partition, offset)`` would sort the whole topic.
+    This shuffles whole messages.  Where less than that is needed, take ``read_archive``,
+    select the columns with ``partition`` and ``offset``, and apply ``distinct`` to those.
+    """
+    records = read_archive(spark, source, topic)
+    return records if isinstance(source, KafkaConnection) else records.distinct()
+
+
+def read_archive(spark: SparkSession, source: str | KafkaConnection, topic: str) -> DataFrame:
+    """Bounded read of a whole topic as it lies there.
+
+    A folder can hold a record several times: rows with equal topic, partition and offset are
+    whole copies.
     """
     if isinstance(source, KafkaConnection):
         return (
@@ -73,7 +82,7 @@ def read_topic(spark: SparkSession, source: str | KafkaConnection, topic: str) -
             .select(*RECORD_COLUMNS)
         )
     records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(source)
-    return records.where(F.col("topic") == topic).select(*RECORD_COLUMNS).distinct()
+    return records.where(F.col("topic") == topic).select(*RECORD_COLUMNS)
 
 
 def read_topic_stream(
@@ -102,6 +111,11 @@ def restore_archive(records: DataFrame, topic: str, folder: str) -> None:
     clean.select(*RECORD_COLUMNS).write.mode("append").parquet(folder)
 
 
+def in_key_order(messages: DataFrame, order_by: list[str]) -> DataFrame:
+    """Messages with all that share a key in one task, in order.  Those without a key are spread."""
+    return messages.repartition(F.coalesce(F.col("key").cast("binary"), F.col("value").cast("binary"))).sortWithinPartitions(*order_by)
+
+
 def publish(
     messages: DataFrame,
     target: str | KafkaConnection,
@@ -111,14 +125,16 @@ def publish(
 ) -> None:
     """Send ``(key, value)`` rows as messages to a topic; equal keys go to one partition.
 
-    On Kafka the connector picks the partition from the key.  On a folder topic the partition
+    On Kafka the connector picks the partition from the key, and messages that share a key are
+    sent in ``order_by`` order.  On a folder topic the partition
     is a hash of the key (of the value when the key is null), and offsets increase in
     ``order_by`` order, continuing after the topic's current largest offset; offsets of a
     partition increase but may skip numbers.  A write error fails the job.
     """
     if isinstance(target, KafkaConnection):
         (
-            messages.select("key", "value")
+            (in_key_order(messages, order_by) if order_by else messages)
+            .select("key", "value")
             .write.format("kafka")
             .options(**target.options())
             .option("topic", topic)
@@ -128,8 +144,10 @@ def publish(
     spark = messages.sparkSession
     try:
         base = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(target).agg(F.max("offset")).first()[0]
-    except Exception:  # no folder yet: an empty topic
-        base = None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        base = None  # no folder yet: an empty topic
     start = 0 if base is None else base + 1
     ordered = messages.orderBy(*order_by) if order_by else messages
     hashed = F.xxhash64(F.coalesce(F.col("key"), F.col("value")))
