@@ -4,6 +4,10 @@ Every string of ``length`` bytes has an anchor: the ``GRAM`` bytes in it with th
 Equal strings have equal anchors at equal places, so they meet in one block when texts are
 cut around anchors and dealt by the anchors' hashes.
 
+Very frequent byte sequences are anchors only in strings that have no other.  A passage that many
+texts share thus has such anchors only inside, where its pieces are equal and few of them are
+sent.  The strings across its edges differ from text to text, and so do their anchors.
+
 A block sorts the suffixes that start at its anchors and keeps the bytes before them: the
 columns of a Burrows-Wheeler transform that belong to anchors.  Intervals of suffixes that
 share their beginning are extended backwards, breadth first, by one byte at a time.  Each level
@@ -31,6 +35,14 @@ GRAM = 16
 #: Bytes of text cut at a time, and bytes of pieces that a block gets on average.
 CHUNK, BLOCK = 4 << 20, 40 << 20
 
+#: A sequence is very frequent if it occurs that often, or if it makes up more than this part of all text.
+FREQUENT, FREQUENT_PART = 1 << 16, 2**-26
+#: Frequent sequences are counted in one of so many slices of text, each of so many bytes.
+SAMPLED, SLICE = 256, 1 << 14
+#: Pieces with very frequent anchors that a task remembers, so as not to send them again.
+REMEMBERED = 200_000
+_MARK = np.uint64(1 << 63)
+
 #: What a block learns of a piece: its anchor's hash, its text's code, where it starts there, where in
 #: it the anchor starts, and how many strings start in it.
 _PIECE = np.dtype([("gram", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("left", "<i4"), ("count", "<i4")])
@@ -52,12 +64,52 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return code ^ (code >> np.uint64(31))
 
 
-def _pieces(texts: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray, list[bytes]]:
+class Frequent:
+    """Hashes of very frequent sequences."""
+
+    def __init__(self, codes: np.ndarray) -> None:
+        self.codes = np.sort(codes)
+        self.maybe = np.zeros(1 << 24, bool)
+        self.maybe[self.codes >> np.uint64(40)] = True
+
+    def marked(self, codes: np.ndarray) -> np.ndarray:
+        """The hashes without their last bit; those of frequent sequences come after all others."""
+        shorter = codes >> np.uint64(1)
+        if len(self.codes):
+            places = np.flatnonzero(self.maybe[codes >> np.uint64(40)])
+            found = np.searchsorted(self.codes, codes[places]).clip(max=len(self.codes) - 1)
+            shorter[places[self.codes[found] == codes[places]]] |= _MARK
+        return shorter
+
+
+def frequent_sequences(docs: DataFrame, at_least: int, sampled: int = SAMPLED) -> np.ndarray:
+    """Hashes of the sequences that occur about ``at_least`` times or more, by a count in a sample of slices.
+
+    There are at most as many as the bytes of all texts divided by ``at_least``.  The result
+    decides only which anchors are taken, not which strings are found.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for code, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                size = len(text.as_buffer() or b"") if text.is_valid else 0
+                chosen = [at for at in range(0, size - GRAM + 1, SLICE) if (code + at // SLICE) % sampled == 0]
+                for at in chosen:
+                    part = np.frombuffer(text.as_buffer(), "u1")[at : at + SLICE + GRAM - 1]
+                    codes, times = np.unique(_gram_hashes(part), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(codes.view("i8")), pa.array(times)], ["gram", "times"])
+
+    counts = docs.select("code", "text").mapInArrow(count, "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times"))
+    found = counts.where(F.col("times") >= at_least / sampled).select("gram").toArrow()
+    return found.column(0).to_numpy().astype("i8").view("u8")
+
+
+def _pieces(texts: list[tuple[int, int, bytes]], length: int, frequent: Frequent) -> tuple[np.ndarray, list[bytes]]:
     """Pieces of texts, each with all strings that share one anchor.  A text comes with its code and offset."""
     data = np.frombuffer(b"".join(text for _, _, text in texts), "u1")
     sizes = np.array([len(text) for _, _, text in texts])
     begins = np.cumsum(sizes) - sizes
-    codes = _gram_hashes(data)
+    codes = frequent.marked(_gram_hashes(data))
     low = (codes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(codes), dtype="u8")
     window, width = length - GRAM + 1, 1
     while width < window:
@@ -89,24 +141,43 @@ def _spans(pieces: np.ndarray, length: int) -> np.ndarray:
     return spans
 
 
-def _dealt(texts: list[tuple[int, int, bytes]], blocks: int, length: int) -> pa.RecordBatch:
-    """Pieces by block.  Of equal pieces only one is sent; the others' spans are known to be repeated."""
-    pieces, cut = _pieces(texts, length)
+def _dealt(
+    texts: list[tuple[int, int, bytes]], blocks: int, length: int, frequent: Frequent, sent_before: dict[int, np.ndarray]
+) -> pa.RecordBatch:
+    """Pieces by block.  Of equal pieces only one is sent; all their spans are known to be repeated.
+
+    ``sent_before`` has the spans of pieces with frequent anchors that this task has sent.
+    """
+    pieces, cut = _pieces(texts, length, frequent)
     codes = np.fromiter(map(xxhash.xxh3_64_intdigest, cut), "u8", len(cut)) ^ pieces["left"].astype("u8")
     _, first, group, times = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
     block = (pieces["gram"] % np.uint64(blocks)).astype("i8")
-    known, known_block = _spans(pieces, length)[times[group] > 1], block[times[group] > 1]
-    sent = first[np.argsort(block[first], kind="stable")]
+    spans, again = _spans(pieces, length), times > 1
+    new, earlier, earlier_block = np.ones(len(first), bool), [spans[:0]], []
+    for at in np.flatnonzero(pieces["gram"][first] & _MARK):
+        place, code = first[at], int(codes[first[at]])
+        if code in sent_before:
+            new[at], again[at] = False, True
+            earlier.append(sent_before[code])
+            earlier_block += [block[place]] * len(sent_before[code])
+            sent_before[code] = spans[:0]
+        elif len(sent_before) < REMEMBERED:
+            sent_before[code] = spans[place : place + 1].copy()
+    known = np.concatenate([spans[again[group]], *earlier])
+    known_block = np.concatenate([block[again[group]], np.array(earlier_block, "i8")])
+    sent = first[new]
+    sent, order = sent[np.argsort(block[sent], kind="stable")], np.argsort(known_block, kind="stable")
+    known, known_block, sent_block = known[order], known_block[order], block[sent]
     # one of two equal pieces is enough for others to be compared with
     pack = zstandard.ZstdCompressor(level=3).compress
     rows = []
-    edges = np.flatnonzero(np.diff(block[sent], prepend=-1, append=-1))
-    for a, b in zip(edges, edges[1:]):
-        part = sent[a:b]
-        number = int(block[part[0]])
+    for number in np.union1d(sent_block, known_block):
+        part = sent[slice(*np.searchsorted(sent_block, [number, number + 1]))]
+        told = known[slice(*np.searchsorted(known_block, [number, number + 1]))]
         text = b"".join(map(cut.__getitem__, part.tolist()))
-        rows.append((number, pack(pieces[part].tobytes()), pack(text), pack(known[known_block == number].tobytes())))
-    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))], ["block", "pieces", "text", "known"])
+        rows.append((int(number), pack(pieces[part].tobytes()), pack(text), pack(told.tobytes())))
+    columns = zip(*rows) if rows else [()] * 4
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), *[pa.binary()] * 3))], ["block", "pieces", "text", "known"])
 
 
 def repeated_starts(pieces: np.ndarray, text: np.ndarray, length: int) -> np.ndarray:
@@ -179,16 +250,18 @@ def _find(batches: list[dict], length: int) -> np.ndarray:
     return np.concatenate([known, found])
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, at_least: int = FREQUENT, sampled: int = SAMPLED) -> DataFrame:
     """``code``, ``start`` and ``end`` of parts that consist of repeated strings; parts of one text may overlap.
 
-    ``docs`` has a ``code`` for each text and the ``text`` as bytes.
+    ``docs`` has a ``code`` for each text and the ``text`` as bytes.  For ``at_least`` and
+    ``sampled`` see ``frequent_sequences``; they don't change what is found.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total * (2 * length // (length - GRAM) + 2) // BLOCK
+    common = docs.sparkSession.sparkContext.broadcast(frequent_sequences(docs, max(at_least, int(total * FREQUENT_PART)), sampled))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, size = [], 0
+        texts, size, sent, frequent = [], 0, {}, Frequent(common.value)
         for batch in batches:
             for code, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py() or b""
@@ -197,10 +270,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     texts.append((code.as_py(), offset, part))
                     size += len(part)
                     if size >= CHUNK:
-                        yield _dealt(texts, blocks, length)
+                        yield _dealt(texts, blocks, length, frequent, sent)
                         texts, size = [], 0
         if texts:
-            yield _dealt(texts, blocks, length)
+            yield _dealt(texts, blocks, length, frequent, sent)
 
     def find(table: pa.Table) -> pa.Table:
         spans = _find(table.to_pylist(), length)
