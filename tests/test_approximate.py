@@ -16,7 +16,7 @@ def _within(approx, exact):
 @pytest.mark.parametrize("tables_dir", table_dirs())
 def test_distinct_customers_per_day(spark, tables_dir):
     exact = (
-        invoice_topic._flat(spark, tables_dir)
+        invoice_topic._flat(spark, tables_dir, "customer_id", "timestamp")
         .where(F.col("customer_id").isNotNull())
         .groupBy(F.to_date(F.col("timestamp").cast("timestamp_ntz")).alias("day"))
         .agg(F.count_distinct("customer_id").alias("n"), F.count(F.lit(1)).alias("r"))
