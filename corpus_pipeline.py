@@ -26,8 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops lines that repeat earlier ones, and documents of which nothing is left by that."""
-    cleaned = lines.drop_repeated_lines(docs).where("n_removed = 0 or trim(doc.text) != ''")
+    """Drops lines that repeat earlier ones, and documents of which only white space is left."""
+    cleaned = lines.drop_repeated_lines(docs).where(lines.has_text(F.col("doc.text")))
     return _with_size(cleaned.select("doc.*"))
 
 

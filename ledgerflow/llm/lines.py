@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import checkpointed
 
-#: Shorter lines are left alone: headings, list items and the like recur by chance.
+#: Shorter lines have no near ones, only equal ones: headings, list items and the like often differ by a character.
 MIN_CHARS = 20
 #: Characters in a block at least; long lines have longer ones, so that they do not have too many.
 BLOCK = 32
@@ -24,6 +24,11 @@ BROADCAST = 4_000_000
 MARK = "\x00"
 
 
+def has_text(text: Column) -> Column:
+    """Whether there is any character but white space."""
+    return text.rlike(r"(?U)\S")
+
+
 def _halves(line: Column) -> Column:
     """Hashes of a line's beginning and end, about half of it each.
 
@@ -99,16 +104,17 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns ``doc``, a struct of all columns of ``docs`` with the shorter text, and ``n_lines``
     and ``n_removed``, the lines that the text had and lost.  Lines are parted by line feeds.
     They come in the order of the ids, then of a hash of the text, then of their place in it.
-    Lines with fewer than ``min_chars`` characters stay.  Rows that agree in id and text keep
-    the same lines.  Null texts stay null and have no lines.
+    Lines with fewer than ``min_chars`` characters go only if they equal an earlier one, and
+    blank lines stay.  Rows that agree in id and text keep the same lines.  Null texts stay null
+    and have no lines.
     """
     text = F.col(text_col).cast("string")
     split = F.split(text, "\n", -1)
     code = F.xxhash64(text)
     lines = docs.where(text.isNotNull()).select(F.col(id_col).alias("id"), code.alias("code"), F.posexplode(split).alias("number", "line"))
-    lines = lines.where(F.char_length("line") >= min_chars)
+    lines = lines.where(has_text(F.col("line")))
     lines = lines.select(F.struct("id", "code", "number").alias("place"), F.xxhash64("line").alias("line_id"), "line")
-    near = near_lines(lines).withColumn("near", F.lit(True))
+    near = near_lines(lines.where(F.char_length("line") >= min_chars)).withColumn("near", F.lit(True))
     places = lines.select("place", "line_id")
     first = places.groupBy("line_id").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     known = first.join(near, "line_id", "left").where("near or first != last").select("line_id", "first", "near")

@@ -17,3 +17,10 @@ def test_stages_drop_copies_and_keep_clean_documents(spark):
     assert {i for i, _ in clean} <= set(ids)
     assert not {200 + i for i, _ in clean} & set(ids)
     assert len(ids) == len(set(ids))
+
+
+def test_nothing_is_left_of_copies_with_short_and_blank_lines(spark):
+    text = f"Contents\n\n{prose(40, 30)}\n \t\nThe end\n"
+    docs = frame(spark, [(1, text), (2, text), (3, "Contents\n" + prose(41, 30))])
+    left = {row.doc_id: row.text for row in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {1: text, 3: prose(41, 30)}
