@@ -1,13 +1,16 @@
-"""Removing lines that repeat an earlier one, but for one character at most, in the same or another text.
+"""Removing lines that repeat an earlier one, but for one character or word at most, in the same or another text.
 
-Two lines are near if one becomes the other by replacing, adding or removing one character.
-Near lines agree in their first or second half, and then outside one short block.  Only lines
-that share such parts with others emit the variants of their block: every character in turn,
-and every gap, becomes a mark.  Near blocks have a variant in common.
+Two lines are near if one becomes the other by replacing, adding or removing one character, or
+one word if both have ``MIN_WORDS``.  Near lines agree in their first or second half, and then
+outside one short block.  Only lines that share such parts with others emit the variants of
+their block: every character or word in turn, and every gap, becomes a mark.  Near blocks have
+a variant in common.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +18,12 @@ from ledgerflow.session import checkpointed
 
 #: Shorter lines have no near ones, only equal ones: headings, list items and the like often differ by a character.
 MIN_CHARS = 20
-#: Characters in a block at least; long lines have longer ones, so that they do not have too many.
-BLOCK = 32
-#: Steps in which the lengths of half lines grow.
-STEP = 8
+#: Lines with fewer words, as parted by spaces, say something else if one word differs.
+MIN_WORDS = 10
+#: Characters, or words, in a block at least; long lines have longer ones, so that they do not have too many.
+BLOCK, WORD_BLOCK = 32, 8
+#: Steps in which the lengths of half lines grow, in characters and words.
+STEP, WORD_STEP = 8, 4
 #: So many line ids at most are broadcast; more are joined by shuffling the lines.
 BROADCAST = 4_000_000
 MARK = "\x00"
@@ -29,50 +34,93 @@ def has_text(text: Column) -> Column:
     return text.rlike(r"(?U)\S")
 
 
+def _words(line: Column) -> Column:
+    return F.split(line, " ", -1)
+
+
 def _halves(line: Column) -> Column:
     """Hashes of a line's beginning and end, about half of it each.
 
-    The parts have lengths in steps of ``STEP``, so that lines which differ by one character
-    mostly have parts of the same lengths; where not, the line gets those of a longer one too.
+    Lines with enough words are halved by words.  A character changes one word, or parts or joins
+    two, so this serves both kinds of near lines.  Lines with few words are halved by characters;
+    those in between in both ways, as near lines can have one word more or less.
     """
+    n_words = F.char_length(line) - F.char_length(F.replace(line, F.lit(" "))) + 1
+    none = F.array().cast("array<bigint>")
+    by_words = _ends(n_words, WORD_STEP, lambda n: F.call_function("substring_index", line, F.lit(" "), n), lambda n: F.call_function("substring_index", line, F.lit(" "), -n))
+    by_characters = _ends(F.char_length(line), STEP, lambda n: F.left(line, n), lambda n: F.right(line, n))
+    return F.concat(F.when(n_words >= MIN_WORDS, by_words).otherwise(none), F.when(n_words <= MIN_WORDS, by_characters).otherwise(none))
 
-    def parts(more: int) -> tuple[Column, Column]:
-        head = F.floor((F.char_length(line) + more) / (2 * STEP)) * STEP
-        tail = F.floor((F.char_length(line) + more - head) / STEP) * STEP
-        return (
-            F.xxhash64(F.lit("head"), F.left(line, head.cast("int"))),
-            F.xxhash64(F.lit("tail"), F.right(line, tail.cast("int"))),
-        )
 
-    return F.array_distinct(F.array(*parts(0), *parts(1)))
+def _ends(length: Column, step: int, first: Callable[[Column], Column], last: Callable[[Column], Column]) -> Column:
+    """The parts have lengths in steps, so that lines which differ in one place mostly have parts of
+    the same lengths; where not, the line gets those of a shorter one too.
+    """
 
+    def parts(n: Column) -> tuple[Column, Column]:
+        head = (F.floor(n / (2 * step)) * step).cast("int")
+        tail = (F.floor((n - head) / step) * step).cast("int")
+        return F.xxhash64(F.lit("head"), first(head)), F.xxhash64(F.lit("tail"), last(tail))
 
-def _blocks(line: Column) -> Column:
-    """Each block of a line with a hash of all around it, also as if the line had lost a character there."""
+    return F.array_distinct(F.array(*parts(length), *parts(length - 1)))
+
+
+def _blocks(line: Column, length: Column, cut: Callable[..., Column], least: int) -> Column:
+    """Each block of a line with a hash of all around it, also as if the line had lost a place there.
+
+    ``line`` is a string of characters or an array of words, and ``cut`` takes a part of it.
+    """
 
     def of_length(lost: int) -> Column:
-        length = F.char_length(line) + lost
-        size = F.greatest(F.lit(BLOCK), F.ceil(F.sqrt(length)).cast("int"))
+        whole = length + lost
+        size = F.greatest(F.lit(least), F.ceil(F.sqrt(whole)).cast("int"))
 
         def block(start: Column) -> Column:
-            around = F.xxhash64(length, start, F.substring(line, F.lit(1), start), F.substring(line, start + 1 + size - lost, length))
-            return F.struct(around.alias("around"), F.substring(line, start + 1, size - lost).alias("block"))
+            around = F.xxhash64(whole, start, cut(line, F.lit(1), start), cut(line, start + 1 + size - lost, whole))
+            return F.struct(around.alias("around"), cut(line, start + 1, size - lost).alias("block"))
 
-        return F.transform(F.sequence(F.lit(0), length - 1, size), block)
+        return F.transform(F.sequence(F.lit(0), whole - 1, size), block)
 
     return F.concat(of_length(0), of_length(1))
 
 
-def _variants(around: Column, block: Column) -> Column:
-    """Hashes of a block with each character, and each gap, turned into a mark."""
+def _variants(around: Column, block: Column, length: Column, cut: Callable[..., Column]) -> Column:
+    """Hashes of a block with each character or word, and each gap, turned into a mark."""
 
     def marked(skipped: int) -> Column:
         def variant(place: Column) -> Column:
-            return F.xxhash64(around, F.substring(block, F.lit(1), place - 1), F.lit(MARK), F.substring(block, place + skipped, F.char_length(block)))
+            return F.xxhash64(around, cut(block, F.lit(1), place - 1), F.lit(MARK), cut(block, place + skipped, length))
+
+        return F.transform(F.sequence(F.lit(1), length + 1 - skipped), variant)
+
+    return F.concat(F.when(length == 0, F.array().cast("array<bigint>")).otherwise(marked(1)), marked(0))
+
+
+def _one_word_apart(a: Column, b: Column) -> Column:
+    """Whether two arrays are equal but for one word at most, by what follows the first difference."""
+    place = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False).cast("int")
+
+    def after(words: Column, skipped: int) -> Column:
+        return F.slice(words, place + skipped, F.size(words))
 
-        return F.transform(F.sequence(F.lit(1), F.char_length(block) + 1 - skipped), variant)
+    same = (after(a, 1) == after(b, 1)) | (after(a, 0) == after(b, 1)) | (after(a, 1) == after(b, 0))
+    return F.when(place == 0, True).otherwise(same)
 
-    return F.concat(F.when(block == "", F.array().cast("array<bigint>")).otherwise(marked(1)), marked(0))
+
+def _later(
+    lines: DataFrame, line: Column, length: Callable[[Column], Column], cut: Callable[..., Column], least: int, near: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The ``line_id`` of each of ``lines`` that has an earlier one with one difference in ``line``."""
+    blocks = checkpointed(lines.select("line_id", "place", F.inline(_blocks(line, length(line), cut, least))))
+    shared = blocks.groupBy("around").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b").select("around")
+    block = F.col("block")
+    variants = blocks.join(shared, "around").select(
+        "place", "line_id", "block", F.explode(_variants(F.col("around"), block, length(block), cut)).alias("variant")
+    )
+    variants = checkpointed(variants)
+    first = variants.groupBy("variant").agg(F.min(F.struct("place", "block")).alias("first"))
+    later = variants.join(first, "variant").where("place > first.place")
+    return later.where(near(block, F.col("first.block"))).select("line_id")
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
@@ -87,15 +135,11 @@ def near_lines(lines: DataFrame) -> DataFrame:
     if candidates.count() <= BROADCAST:
         candidates = F.broadcast(candidates)
     earliest = lines.join(candidates, "line_id").groupBy("line_id").agg(F.min(F.struct("place", "line")).alias("first"))
-    blocks = checkpointed(earliest.select("line_id", "first.place", F.inline(_blocks(F.col("first.line")))))
-    shared = blocks.groupBy("around").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b").select("around")
-    variants = blocks.join(shared, "around").select(
-        "place", "line_id", "block", F.explode(_variants(F.col("around"), F.col("block"))).alias("variant")
-    )
-    variants = checkpointed(variants)
-    first = variants.groupBy("variant").agg(F.min(F.struct("place", "block")).alias("first"))
-    later = variants.join(first, "variant").where("place > first.place")
-    return later.where(F.levenshtein("block", "first.block") <= 1).select("line_id").distinct()
+    earliest = checkpointed(earliest.select("line_id", "first.*"))
+    words = _words(F.col("line"))
+    by_character = _later(earliest, F.col("line"), F.char_length, F.substring, BLOCK, lambda a, b: F.levenshtein(a, b) <= 1)
+    by_word = _later(earliest.where(F.size(words) >= MIN_WORDS), words, F.size, F.slice, WORD_BLOCK, _one_word_apart)
+    return by_character.union(by_word).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
