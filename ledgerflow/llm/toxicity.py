@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.rows import per_text
+from ledgerflow.session import checkpointed
 
-#: At most so many labelled texts of each kind are used to learn from.
+#: At most so many labelled texts of each kind are used to weigh the signals.  Terms are learned from all.
 LABELLED = 3_000
+#: So many labelled ids at most are broadcast; with more, the texts are shuffled.
+BROADCAST = 1_000_000
 #: Lengths of word stems that can become terms, and how many terms there can be.
 STEM_LENGTHS, TERMS = range(4, 13), 500
-#: A term is in so many and in this part of the abusive texts at least, and is that much rarer in others.
-LEAST_TEXTS, LEAST_SHARE, CONTRAST = 5, 0.01, 20
+#: A term is in so many abusive texts at least, and is that much rarer in others.
+LEAST_TEXTS, CONTRAST = 5, 20
 #: A stem is lengthened while it still covers this part of its texts.
 SAME = 0.95
 #: One edit is allowed for so many letters of a term.
@@ -147,15 +150,30 @@ def _stems(text: bytes) -> tuple[list[str]]:
     return (list({word[:size] for word in words for size in STEM_LENGTHS if len(word) >= size}),)
 
 
+def surprise(marked: int, clean: int, share: float) -> float:
+    """How unlikely so many abusive texts are for a stem that has nothing to do with abuse.
+
+    Chernoff's bound of the chance, as a negative logarithm, if ``share`` of all texts are abusive.
+    """
+    n = marked + clean
+    return marked * math.log(marked / n / share) + (clean * math.log(clean / n / (1 - share)) if clean else 0.0)
+
+
 def learn_terms(texts: DataFrame, totals: dict[int, int]) -> list[str]:
-    """Word stems that mark the texts labelled 1, from rows of ``label`` and ``text``."""
+    """Word stems that mark the texts labelled 1, from rows of ``label`` and ``text``.
+
+    Among many stems some are in abusive texts only by chance.  Terms are those of which less
+    than one is expected to be so.
+    """
     stems = per_text(texts, lambda: _stems, "stems array<string>", "label").select("label", F.explode("stems").alias("stem"))
     marked = F.count_if(F.col("label") == 1)
     counts = stems.groupBy("stem").agg(marked.alias("marked"), (F.count("*") - marked).alias("clean"))
     rarer = F.col("clean") * CONTRAST * totals[1] <= F.col("marked") * totals[0]
-    telling = counts.where((F.col("marked") >= max(LEAST_TEXTS, LEAST_SHARE * totals[1])) & rarer)
+    counts = checkpointed(counts.where(F.col("marked") + F.col("clean") >= LEAST_TEXTS))
+    enough, share = math.log(max(1, counts.count())), totals[1] / (totals[0] + totals[1])
+    telling = counts.where((F.col("marked") >= LEAST_TEXTS) & rarer)
     best = telling.orderBy(F.desc("marked"), "stem").limit(TERMS * len(STEM_LENGTHS)).collect()
-    marks = {row["stem"]: row["marked"] for row in best}
+    marks = {row["stem"]: row["marked"] for row in best if surprise(row["marked"], row["clean"], share) >= enough}
     terms = []
     for stem in sorted(marks, key=len):
         if any(stem[:size] in marks for size in range(1, len(stem))):
@@ -186,8 +204,8 @@ def fit(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarr
 def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """One row for each row of ``docs``: its id and ``score`` from 0 to 1, higher where abuse is likelier.
 
-    ``labels`` has ids and 0 or 1.  At most ``LABELLED`` texts of each kind, picked by a hash of
-    their ids, teach the terms and their weights.  Without labels of both kinds every text gets
+    ``labels`` has ids and 0 or 1.  All labelled texts teach the terms, and at most ``LABELLED`` of
+    each kind, picked by a hash of their ids, the weights.  Without labels of both kinds every text gets
     the share of abusive ones among the labels, or 0.  Null texts count as empty.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -200,7 +218,9 @@ def score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     beta = np.array([0.0, 0.0, 0.0, 30.0 if sizes.get(1) and not sizes.get(0) else -30.0])
     if len(sizes) == 2:
         used = {label: min(LABELLED, size) for label, size in sizes.items()}
-        terms = learn_terms(texts, used)
+        ids = F.broadcast(known) if sum(sizes.values()) <= BROADCAST else known
+        labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id")
+        terms = learn_terms(labelled.select("label", "text"), sizes)
 
         def sample() -> Callable[[bytes], tuple]:
             weigh = signals(terms)
