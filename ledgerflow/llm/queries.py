@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontamination, lines, personal_data, quality, repeats, secret_scan, sharding, simhash, toxicity
+from ledgerflow.llm import (
+    bpe,
+    decontamination,
+    embedding_duplicates,
+    hard_negatives,
+    lexical_search,
+    lines,
+    personal_data,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+)
 from ledgerflow.session import table_path
 
 #: Rank file in the folder that TOKENIZER_DIR names.
@@ -77,3 +91,20 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of personal data in each document."""
     return personal_data.scan(_table(spark, tables_dir, "documents"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding.  Every seventh one counts for the next label."""
+    rows = _table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by its words."""
+    return lexical_search.search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many embeddings each one nearly equals, and the smallest id among them and theirs."""
+    return embedding_duplicates.near_duplicates(_table(spark, tables_dir, "embeddings"))
