@@ -42,9 +42,15 @@ def parse_single_json(text: Column | str) -> Column:
 
 
 def _wrapped(t: Column) -> Column:
-    """The parsed text, or null if it is broken.  A text too large to parse is no broken text: it fails the job."""
-    too_large = F.when(F.octet_length(t) > MAX_JSON_BYTES, F.raise_error(F.lit("a JSON text is too large to parse, or broken")))
-    return F.coalesce(F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))), too_large)
+    """The parsed text, or null if it is broken.
+
+    A text too large to parse is no broken text: it fails the job.  The reader of
+    ``from_json``, which only splits the outer array here, has no limit and tells them apart.
+    """
+    text = F.concat(F.lit("["), t, F.lit(",0]"))
+    whole = F.from_json(text, "array<string>").isNotNull()
+    too_large = F.when(F.octet_length(t) > MAX_JSON_BYTES, F.when(whole, F.raise_error(F.lit("a JSON text is too large to parse"))))
+    return F.coalesce(F.try_parse_json(text), too_large)
 
 
 def allow_repeated_names(spark: SparkSession) -> None:

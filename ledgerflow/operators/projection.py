@@ -12,12 +12,18 @@ def scale_column(df: DataFrame, source: str, target: str, factor: int = 2) -> Da
     """Add ``target = source × factor``, keeping every other column.
 
     Integers are widened to 64 bits first so that values near the 32-bit limit scale exactly.
-    Null stays null.
+    Null stays null, and so does a value whose multiple does not fit 64 bits: ``cannot_scale``
+    tells these apart.
     """
     src = F.col(source)
     if dict(df.dtypes)[source] in ("tinyint", "smallint", "int"):
         src = src.cast("bigint")
-    return df.withColumn(target, src * F.lit(factor))
+    return df.withColumn(target, F.try_multiply(src, F.lit(factor)))
+
+
+def cannot_scale(source: str, target: str) -> Column:
+    """Whether ``scale_column`` left the target null because the multiple is too large."""
+    return F.col(source).isNotNull() & F.col(target).isNull()
 
 
 def split_measure(category: Column | str, measure: Column | str, values: Mapping[str, str]) -> list[Column]:

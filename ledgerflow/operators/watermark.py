@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_watermark_in_force(df: DataFrame, load: str, event_time: str, delay: str, out: str = "watermark") -> DataFrame:
-    """Add the watermark in force when each row's load was processed (null for the first
-    load, or while no earlier load had a timed row)."""
-    per_load = df.groupBy(load).agg(F.max(event_time).alias("_max"))
+def watermarks(newest: DataFrame, load: str, event_time: str, delay: str, out: str = "watermark") -> DataFrame:
+    """The watermark in force for each load, from the largest event time of every load."""
     earlier = Window.orderBy(load).rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_load.select(load, (F.max("_max").over(earlier) - F.expr(f"INTERVAL {delay}")).alias(out))
-    return df.join(marks, load, "left")
+    per_load = newest.groupBy(load).agg(F.max(event_time).alias("_max"))
+    return per_load.select(load, (F.max("_max").over(earlier) - F.expr(f"INTERVAL {delay}")).alias(out))
 
 
-def final_watermark(df: DataFrame, event_time: str, delay: str):
-    """Scalar column: largest event time overall minus the delay."""
-    return df.agg(F.max(event_time) - F.expr(f"INTERVAL {delay}")).scalar()
+def with_watermark_in_force(df: DataFrame, load: str, event_time: str, delay: str, out: str = "watermark") -> DataFrame:
+    """Add the watermark in force when each row's load was processed (null for the first
+    load, or while no earlier load had a timed row)."""
+    per_load = df.groupBy(load).agg(F.max(event_time).alias("_newest"))
+    return df.join(watermarks(per_load, load, "_newest", delay, out), load, "left")
 
 
 def counts_for_window(window_end: str, watermark: str):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.projection import scale_column
+from ledgerflow.operators.projection import cannot_scale, scale_column
 from ledgerflow.schemas import CSV_OUTPUT_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources import csv_files
@@ -132,10 +132,10 @@ def csv_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overflow_rows(files: DataFrame) -> DataFrame:
-    """Rows whose doubled value leaves the 32-bit integer range."""
+    """Rows whose doubled value leaves the 32-bit integer range; null if it does not even fit 64 bits."""
     rows = doubled_rows(files)
     p = F.col("processed_column")
-    return rows.where((p < INT32_MIN) | (p > INT32_MAX))
+    return rows.where((p < INT32_MIN) | (p > INT32_MAX) | cannot_scale("existing_column", "processed_column"))
 
 
 def csv_overflow_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,6 +70,7 @@ class InvoiceFlow:
         """Complete output: gold is the whole aggregate after each micro-batch."""
         self._gold_mode = "replace"
         sink = ReplaceTable(self.gold_table, f"{self.gold_path}/snapshots")
+        sink.create_if_absent(self.spark, GOLD_TOTALS_SCHEMA)
         name = self.name("customer-totals-replace")
         for_each_batch(self._totals_stream(), sink, self.checkpoint("gold"), name, "complete")
 
@@ -84,6 +85,7 @@ class InvoiceFlow:
         """Update output appended to an audit log, one partition per micro-batch (a replayed
         batch overwrites its own partition)."""
         path = self.log_path
+        self.spark.createDataFrame([], f"{GOLD_TOTALS_SCHEMA}, batch_id bigint").write.mode("append").parquet(path)
 
         def log_batch(batch: DataFrame, batch_id: int) -> None:
             (
@@ -117,6 +119,8 @@ def restore_in_loads(records: DataFrame, folder: str, loads: int) -> list[DataFr
         return [records]
     qs = [i / loads for i in range(1, loads)]
     cuts = records.agg(F.percentile_approx("offset", qs, 10000)).first()[0]
+    if cuts is None:  # no records
+        return [records]
     bounds = [None, *cuts, None]
     parts = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
@@ -179,7 +183,7 @@ def customer_totals_change_log(spark: SparkSession, tables_dir: str) -> DataFram
     """Audit log of update-mode output: per micro-batch, the customers whose totals changed
     and their new totals (``batch_id, customer_id, total_amount``)."""
     flow = _flow_over_archive(spark, tables_dir, "totals-log", 3, "log")
-    log = spark.read.parquet(flow.log_path)
+    log = spark.read.schema(f"{GOLD_TOTALS_SCHEMA}, batch_id bigint").parquet(flow.log_path)
     return log.select(F.col("batch_id").cast("bigint").alias("batch_id"), "customer_id", "total_amount")
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import decode_json, exact_sum, parse_strict_timestamp
 from ledgerflow.operators.aggregates import median_and_spread, quantile_grid, robust_score
-from ledgerflow.operators.watermark import counts_for_window, final_watermark, with_watermark_in_force
+from ledgerflow.operators.watermark import with_watermark_in_force
 from ledgerflow.operators.windows import sessions, silences
 from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import SENSOR_FIELDS, STAND_IN_TOPIC_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.tables import read_table_stream
+from ledgerflow.streaming.late_windows import LateWindows, arrive_in_order
 from ledgerflow.streaming.sinks import BucketedUpsert
 
 SIZE, SLIDE = "15 minutes", "5 minutes"
@@ -103,39 +104,42 @@ def sensor_summary_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.read().orderBy("start")
 
 
-def _replayed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    timed = _decoded(spark, tables_dir).where(F.col("CreatedTime").isNotNull())
-    marked = with_watermark_in_force(timed, "load_id", "CreatedTime", WATERMARK_DELAY)
-    return marked.withColumn("w", F.window("CreatedTime", SIZE, SLIDE)).where(counts_for_window("w.end", "watermark"))
-
-
 PEAK_SCHEMA = "start timestamp_ntz, end timestamp_ntz, MaxReading double"
+#: Loads in one micro-batch of the watermarked summaries: about three and a half days of arrival.
+LOADS_AT_ONCE = 1000
 
 
-def _updated_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counted = _replayed(spark, tables_dir)
-    return counted.groupBy("w").agg(F.max("Reading").alias("MaxReading")).select(
-        F.col("w.start").alias("start"), F.col("w.end").alias("end"), "MaxReading"
-    )
+def watermarked_peaks(folder: str) -> LateWindows:
+    """Sliding peak readings that leave out rows behind the watermark in force for their load."""
+    peak = [F.max("Reading").alias("MaxReading")], [F.max("MaxReading").alias("MaxReading")]
+    return LateWindows(folder, decode_sensors, "CreatedTime", WATERMARK_DELAY, (SIZE, SLIDE), *peak)
 
 
-def sensor_peak_update_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Peak windows as an update-mode stream, one micro-batch per load, leaves them,
-    upserted by window start into the summary table."""
-    table = BucketedUpsert(run_dir(spark, "sensor-peak-update") + "/summary", "start", PEAK_SCHEMA)
+def sensor_peak_update_mode(spark: SparkSession, tables_dir: str, loads_at_once: int = LOADS_AT_ONCE) -> DataFrame:
+    """Peak windows kept by a stream that upserts the windows each micro-batch changes."""
+    messages, folder = _messages(spark, tables_dir), run_dir(spark, "sensor-peak-update")
+    table = BucketedUpsert(f"{folder}/summary", "start", PEAK_SCHEMA, 4)
     table.create_if_absent(spark)
-    table(_updated_peaks(spark, tables_dir), 0)
+    topic, windows = f"{folder}/topic", watermarked_peaks(folder)
+
+    def catch_up() -> None:
+        windows.update(read_table_stream(spark, topic, MESSAGE_SCHEMA), table, folder.rsplit("/", 1)[1])
+
+    arrive_in_order(messages, topic, loads_at_once, catch_up)
     return table.read(spark).select("start", "end", "MaxReading")
 
 
-def sensor_peak_append_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Peak windows an append-mode stream has written once the last load is processed:
-    only windows closed by the final watermark, each appended once."""
-    timed = _decoded(spark, tables_dir).where(F.col("CreatedTime").isNotNull())
-    closed_by = final_watermark(timed, "CreatedTime", WATERMARK_DELAY)
-    folder = run_dir(spark, "sensor-peak-append") + "/summary"
-    _updated_peaks(spark, tables_dir).where(F.col("end") <= closed_by).write.mode("append").parquet(folder)
-    return spark.read.schema(PEAK_SCHEMA).parquet(folder)
+def sensor_peak_append_mode(spark: SparkSession, tables_dir: str, loads_at_once: int = LOADS_AT_ONCE) -> DataFrame:
+    """Peak windows written by a stream once the watermark has closed them, and never changed."""
+    messages, folder = _messages(spark, tables_dir), run_dir(spark, "sensor-peak-append")
+    spark.createDataFrame([], PEAK_SCHEMA).write.parquet(f"{folder}/summary/batch=-1")
+    topic, windows = f"{folder}/topic", watermarked_peaks(folder)
+
+    def catch_up() -> None:
+        windows.append(read_table_stream(spark, topic, MESSAGE_SCHEMA), f"{folder}/summary", folder.rsplit("/", 1)[1])
+
+    arrive_in_order(messages, topic, loads_at_once, catch_up)
+    return spark.read.schema(f"{PEAK_SCHEMA}, batch int").parquet(f"{folder}/summary").select("start", "end", "MaxReading")
 
 
 def sensor_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,6 +271,8 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4, se
     features = VectorAssembler(inputCols=[f"h{h}" for h in hours], outputCol="features").transform(filled)
     cached = features.persist()
     try:
+        if cached.isEmpty():  # nothing to cluster
+            return features.select("ID", F.lit(0).alias("cluster"), "readings", F.col("overall").alias("mean_reading"))
         model = KMeans(k=k, seed=seed, maxIter=1_000_000, tol=1e-9, featuresCol="features", predictionCol="cluster").fit(cached)
     finally:
         cached.unpersist()

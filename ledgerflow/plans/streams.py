@@ -33,6 +33,8 @@ class SummaryTable:
 
     def run(self, summary: DataFrame) -> None:
         sink = ReplaceTable(self.table, f"{self.folder}/snapshots")
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in summary.schema)
+        sink.create_if_absent(self.spark, columns)
         for_each_batch(summary, sink, self.checkpoint, self.query_name, "complete")
 
     def read(self) -> DataFrame:

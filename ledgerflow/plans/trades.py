@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.codec import decode_json, exact_sum, is_json_object, parse_strict_timestamp
+from ledgerflow.functions.codec import decode_json, exact_parts, exact_sum, is_json_object, joined_parts, parse_strict_timestamp
 from ledgerflow.operators.projection import split_measure
 from ledgerflow.operators.windows import running_sum, sessions
-from ledgerflow.operators.watermark import counts_for_window, with_watermark_in_force
+from ledgerflow.operators.watermark import with_watermark_in_force
 from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import STAND_IN_TOPIC_SCHEMA, TRADE_FIELDS
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.tables import read_table_stream
+from ledgerflow.streaming.late_windows import LateWindows, arrive_in_order
 from ledgerflow.streaming.sinks import BucketedUpsert
 from ledgerflow.streaming.storage import delete_owned
 
@@ -162,23 +163,35 @@ def trade_summary_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary.read()
 
 
-def late_update_windows(trades: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Window totals as an update-mode stream with a watermark, one micro-batch per load,
-    leaves them: rows count only for windows ending after the watermark in force."""
-    timed = trades.where(F.col("CreatedTime").isNotNull())
-    marked = with_watermark_in_force(timed, "load_id", "CreatedTime", delay)
-    w = marked.withColumn("w", F.window("CreatedTime", WINDOW)).where(counts_for_window("w.end", "watermark"))
-    return w.groupBy("w").agg(exact_sum("Buy").alias("TotalBuy"), exact_sum("Sell").alias("TotalSell")).select(
-        F.col("w.start").alias("start"), F.col("w.end").alias("end"), "TotalBuy", "TotalSell"
-    )
+TOTALS_SCHEMA = "start timestamp_ntz, end timestamp_ntz, TotalBuy double, TotalSell double"
+#: Loads in one micro-batch of the watermarked summary: eight days of arrival.
+LOADS_AT_ONCE = 200
+
 
+def watermarked_totals(folder: str) -> LateWindows:
+    """Bought and sold totals that leave out trades behind the watermark in force for their load.
 
-def trade_window_late_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Late-dropping 15-minute totals, upserted by window start into the summary table."""
-    schema = "start timestamp_ntz, end timestamp_ntz, TotalBuy double, TotalSell double"
-    table = BucketedUpsert(run_dir(spark, "trade-late-update") + "/summary", "start", schema)
+    Batches store sums in parts that stay exact, however many batches a window is spread over.
+    """
+    add, total = [], []
+    for side in SIDES:
+        parts = {f"{side}_{name}": part for name, part in exact_parts(side).items()}
+        add += [F.sum(part).alias(name) for name, part in parts.items()]
+        total.append(joined_parts(*(F.sum(name) for name in parts)).alias(f"Total{side}"))
+    return LateWindows(folder, decode_trades, "CreatedTime", WATERMARK_DELAY, (WINDOW,), add, total)
+
+
+def trade_window_late_update(spark: SparkSession, tables_dir: str, loads_at_once: int = LOADS_AT_ONCE) -> DataFrame:
+    """Window totals without late trades, kept by a stream that upserts the windows each micro-batch changes."""
+    messages, folder = _messages(spark, tables_dir), run_dir(spark, "trade-late-update")
+    table = BucketedUpsert(f"{folder}/summary", "start", TOTALS_SCHEMA, 4)
     table.create_if_absent(spark)
-    table(late_update_windows(decode_trades(_messages(spark, tables_dir))), 0)
+    topic, windows = f"{folder}/topic", watermarked_totals(folder)
+
+    def catch_up() -> None:
+        windows.update(read_table_stream(spark, topic, MESSAGE_SCHEMA), table, folder.rsplit("/", 1)[1])
+
+    arrive_in_order(messages, topic, loads_at_once, catch_up)
     return table.read(spark).select("start", "end", "TotalBuy", "TotalSell")
 
 

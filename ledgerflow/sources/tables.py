@@ -31,6 +31,14 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
+def follow_table(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a catalog table by its name: the rows present now, then later appends."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.table(table)
+
+
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
     """A fresh batch read of a catalog table that a stream maintains (no cached listing)."""
     spark.catalog.refreshTable(table)

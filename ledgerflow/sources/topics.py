@@ -86,13 +86,21 @@ def read_archive(spark: SparkSession, source: str | KafkaConnection, topic: str)
 
 
 def read_topic_stream(
-    spark: SparkSession, source: str | KafkaConnection, topic: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str | KafkaConnection,
+    topic: str,
+    max_files_per_trigger: int | None = None,
+    max_records_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Unbounded read of a topic from its earliest record."""
+    """Unbounded read of a topic from its earliest record.
+
+    A micro-batch takes at most so many new files of a folder, or records of a Kafka topic.
+    """
     if isinstance(source, KafkaConnection):
+        limit = {"maxOffsetsPerTrigger": max_records_per_trigger} if max_records_per_trigger else {}
         return (
             spark.readStream.format("kafka")
-            .options(**source.options())
+            .options(**source.options(), **limit)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
             .load()

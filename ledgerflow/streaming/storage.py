@@ -16,7 +16,29 @@ def delete_owned(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a write to this folder was completed."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+def _files(spark: SparkSession, path: str):
+    """The Hadoop path with its file system, so that it works on any cluster store."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Marks a folder as Spark does when a write to it is complete."""
+    mark, fs = _files(spark, f"{path}/_SUCCESS")
+    fs.create(mark, True).close()
+
+
+def finished_parts(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+    """``N``, ``B`` and the folder of each ``v=N/bucket=B`` under ``path`` whose version was written completely."""
+
+    def names(pattern: str) -> list[str]:
+        pattern_path, fs = _files(spark, f"{path}/{pattern}")
+        return [status.getPath().toString() for status in fs.globStatus(pattern_path) or []]
+
+    finished = {name.rsplit("/", 1)[0] for name in names("v=*/_SUCCESS")}
+    parts = []
+    for folder in names("v=*/bucket=*"):
+        version, bucket = folder.rsplit("/", 2)[-2:]
+        if folder.rsplit("/", 1)[0] in finished:
+            parts.append((int(version[2:]), int(bucket[7:]), folder))
+    return parts
