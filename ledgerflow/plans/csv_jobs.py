@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.projection import cannot_scale, scale_column
 from ledgerflow.schemas import CSV_OUTPUT_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
-from ledgerflow.sources import csv_files
+from ledgerflow.sources import csv_files, typed_csv
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
@@ -61,6 +61,14 @@ def csv_double_folder(spark: SparkSession, input_glob: str, output_folder: str)
     return double_csv_files(spark, csv_files.read_whole_files(spark, input_glob), output_folder)
 
 
+def double_any_csv(spark: SparkSession, folder: str, column: str, output_folder: str) -> DataFrame:
+    """The doubling job for files of any layout: every column is kept and typed by its data, and
+    ``processed_column`` is added.  The result is written as headered CSV and read back."""
+    use_utc(spark)
+    typed_csv.write(scale_column(typed_csv.read(spark, folder), column, "processed_column", 2), output_folder)
+    return typed_csv.read(spark, output_folder)
+
+
 def bad_cells(files: DataFrame) -> DataFrame:
     """Cells of ``id`` or ``existing_column`` that are non-empty and not whole integers."""
     cells = csv_files.data_cells(csv_files.split_lines(files))
