@@ -51,6 +51,11 @@ def _flat(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     ).distinct()
 
 
+def decoded_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``customer_id``, ``timestamp`` and ``amount`` of every record."""
+    return _flat(spark, tables_dir, "customer_id", "timestamp", "amount")
+
+
 def invoice_topic_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounded read of the whole invoices topic, decoded."""
     return decoded_invoices(spark, tables_dir).select("key", "value", "topic", "timestamp")

@@ -464,3 +464,36 @@ CSV_ROW_COUNTS_SQL = """WITH f AS (
   FROM csv_files
 )
 SELECT path, rows FROM f UNION ALL SELECT NULL, CAST(sum(rows) AS BIGINT) FROM f"""
+
+CUSTOMER_TOTALS_LIVE_SQL = f"""WITH {INVOICES_DECODED},
+amounts AS (
+  SELECT CAST(date_trunc('week', timezone('UTC', "timestamp")) AS DATE) AS week, customer_id,
+         CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18)) AS amount
+  FROM inv
+), weeks AS (SELECT DISTINCT week FROM amounts), totals AS (
+  SELECT weeks.week, customer_id, count(*) AS rows, CAST(CAST(sum(amount) AS VARCHAR) AS DOUBLE) AS total
+  FROM weeks JOIN amounts ON amounts.week <= weeks.week GROUP BY ALL
+)
+SELECT week, CAST(sum(rows) AS BIGINT) AS bronze_rows, count(*) AS customers, {_exact_sum('total')} AS total_amount
+FROM totals GROUP BY week"""
+
+CUSTOMER_TOTALS_HISTORY_SQL = f"""WITH {INVOICES_DECODED},
+daily AS (
+  SELECT customer_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+         sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(38,18))) AS amount
+  FROM inv WHERE customer_id IS NOT NULL GROUP BY ALL
+), running AS (
+  SELECT customer_id, day, sum(amount) OVER (PARTITION BY customer_id ORDER BY day) AS total FROM daily
+), changed AS (
+  SELECT * FROM running
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY day) = 1
+       OR total IS DISTINCT FROM lag(total) OVER (PARTITION BY customer_id ORDER BY day)
+)
+SELECT customer_id, day AS valid_from, CAST(lead(day) OVER (PARTITION BY customer_id ORDER BY day) - 1 AS DATE) AS valid_to,
+       CAST(CAST(total AS VARCHAR) AS DOUBLE) AS total_amount
+FROM changed"""
+
+INVOICE_PRIOR_TOTAL_JOIN_SQL = f"""WITH {INVOICES_DECODED},
+prior AS (SELECT customer_id, max(total_amount) AS prior_total FROM customer_totals WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT inv."partition", inv."offset", inv.customer_id, amount, prior.customer_id IS NOT NULL AS known, prior_total
+FROM inv LEFT JOIN prior ON inv.customer_id = prior.customer_id"""

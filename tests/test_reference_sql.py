@@ -3,7 +3,7 @@ tables (the sf0.001 tables and a small table set full of nulls, repeats and bad
 
 import pytest
 
-from ledgerflow.plans import csv_jobs, customer_totals, invoice_topic, sensors, topic_admin, trades
+from ledgerflow.plans import csv_jobs, customer_history, customer_totals, invoice_topic, live_totals, sensors, topic_admin, trades
 from ledgerflow.plans import reference_sql as R
 from tests.compare import assert_same, duckdb_result
 from tests.conftest import table_dirs
@@ -27,6 +27,9 @@ CASES = {
     "invoice_quarantine": (invoice_topic.invoice_quarantine, R.INVOICE_QUARANTINE_SQL),
     "customer_totals_reconcile": (invoice_topic.customer_totals_reconcile, R.CUSTOMER_TOTALS_RECONCILE_SQL),
     "customer_totals_merge": (customer_totals.customer_totals_merge, R.CUSTOMER_TOTALS_MERGE_SQL),
+    "customer_totals_live": (live_totals.customer_totals_live, R.CUSTOMER_TOTALS_LIVE_SQL),
+    "customer_totals_history": (customer_history.customer_totals_history, R.CUSTOMER_TOTALS_HISTORY_SQL),
+    "invoice_prior_total_join": (customer_history.invoice_prior_total_join, R.INVOICE_PRIOR_TOTAL_JOIN_SQL),
     "topic_record_counts": (topic_admin.topic_record_counts, R.TOPIC_RECORD_COUNTS_SQL),
     "offset_gap_report": (topic_admin.offset_gap_report, R.OFFSET_GAP_REPORT_SQL),
     "topic_daily_volume": (topic_admin.topic_daily_volume, R.TOPIC_DAILY_VOLUME_SQL),
