@@ -23,8 +23,8 @@ from ledgerflow.session import checkpointed
 BLOCK, ANCHORS = 4096, 1024
 #: Anchors that read a block side by side.
 TOGETHER = 256
-#: List entries read in the first step; each step doubles them.
-FIRST_READ = 32
+#: List entries read in the first step, and how many times more in each further one.
+FIRST_READ, DEEPER = 32, 4
 
 _NONE = np.iinfo("i8").min
 _LOW, _HIGH = -(2**62), 2**62
@@ -45,8 +45,8 @@ class _Block:
     def products(self, rows: np.ndarray, anchors: np.ndarray) -> np.ndarray:
         """Exact scores; floating point serves while no sum can pass 2**53, and is much faster."""
         if self.largest * float(np.abs(anchors).max(initial=0)) * anchors.shape[1] < 2**53:
-            return (self.vectors[rows].astype("f8") @ anchors.T.astype("f8")).astype("i8")
-        return self.vectors[rows] @ anchors.T
+            return anchors.astype("f8") @ self.vectors[rows].T.astype("f8")
+        return anchors @ self.vectors[rows].T
 
     def best(self, anchors: np.ndarray, ids: np.ndarray, labels: np.ndarray, same: bool, low: np.ndarray, high: np.ndarray, k: int) -> np.ndarray:
         """The best ``k`` rows for each anchor and window as ``score * n + n - 1 - row``, or ``_NONE``.
@@ -56,42 +56,51 @@ class _Block:
         """
         n, windows = len(self.ids), low.shape[1]
         found = np.full((len(anchors), windows, k), _NONE)
-        known = np.zeros((n, len(anchors)), bool)
+        known, scored, scores = np.zeros((len(anchors), n), bool), np.zeros(n, bool), None
         reading = np.flatnonzero((low <= high).any(1))
-        up, down = (anchors > 0).astype("f4").T, (anchors < 0).astype("f4").T
-        depth = FIRST_READ
+        up, down = (anchors > 0).astype("f4"), (anchors < 0).astype("f4")
+        needed, depth = np.where(low > high, _HIGH, low), FIRST_READ
         while len(reading):
-            depth = min(depth, n)
-            if depth == n:
-                read = np.ones((n, len(reading)), bool)
+            if depth < n:
+                read = up[reading] @ (self.ranks >= n - depth).T.astype("f4") + down[reading] @ (self.ranks < depth).T.astype("f4") > 0
             else:
-                read = (self.ranks >= n - depth).astype("f4") @ up[:, reading] + (self.ranks < depth).astype("f4") @ down[:, reading] > 0
-            new = read & ~known[:, reading]
-            known[:, reading] |= read
-            rows = np.flatnonzero(new.any(1))
-            scores = self.products(rows, anchors[reading])
-            fits = new[rows] & ((self.labels[rows, None] == labels[reading]) == same) & (self.ids[rows, None] != ids[reading])
-            keys = scores * n + (n - 1 - rows)[:, None]
+                read = np.ones((len(reading), n), bool)
+            rows = np.flatnonzero(read.any(0) & ~scored)
+            products = self.products(rows, anchors)
+            if scores is None:
+                scores = np.full(known.shape, -np.inf if products.dtype == "f8" else _NONE, products.dtype)
+            scores[:, rows], scored[rows] = products, True
+
+            # What is read for the first time, and good enough for some window.
+            place, row = np.nonzero(read & ~known[reading] & (scores[reading] >= needed[reading].min(1)[:, None]))
+            known[reading] |= read
+            anchor = reading[place]
+            fits = ((self.labels[row] == labels[anchor]) == same) & (self.ids[row] != ids[anchor])
+            row, anchor = row[fits], anchor[fits]
+            score = scores[anchor, row].astype("i8")
             for w in range(windows):
-                inside = fits & (scores >= low[reading, w]) & (scores <= high[reading, w])
-                left = np.where(inside, keys, _NONE)
-                best = [found[reading, w]]
-                for _ in range(min(k, len(rows))):
-                    top = left.argmax(0)[None]
-                    best.append(np.take_along_axis(left, top, 0).T)
-                    np.put_along_axis(left, top, _NONE, 0)
-                found[reading, w] = np.sort(np.hstack(best))[:, : -k - 1 : -1]
-            if depth == n:
+                inside = (score >= needed[anchor, w]) & (score <= high[anchor, w])
+                self._keep_best(found[:, w], anchor[inside], score[inside] * n + (n - 1 - row[inside]))
+            needed = np.where((found[:, :, -1] == _NONE) | (low > high), needed, found[:, :, -1] // n)
+            if depth >= n:
                 break
             last = np.where(anchors[reading] > 0, self.sorted[n - depth], self.sorted[depth - 1])
             limit = (last * anchors[reading]).sum(1)
-            kth = found[reading, :, -1]
-            needed = np.where(kth == _NONE, low[reading], kth // n)
-            needed = np.where(low[reading] > high[reading], _HIGH, needed)
-            reading = reading[limit >= needed.min(1)]
-            depth *= 2
+            reading = reading[limit >= needed[reading].min(1)]
+            depth *= DEEPER
         return found
 
+    @staticmethod
+    def _keep_best(found: np.ndarray, anchor: np.ndarray, keys: np.ndarray) -> None:
+        """Puts keys among the best ones of their anchors, which are in descending order."""
+        order = np.lexsort((-keys, anchor))
+        anchor, keys = anchor[order], keys[order]
+        rank = np.arange(len(anchor)) - np.searchsorted(anchor, anchor)
+        top, k = rank < found.shape[1], found.shape[1]
+        new = np.full_like(found, _NONE)
+        new[anchor[top], rank[top]] = keys[top]
+        found[:] = np.sort(np.hstack([found, new]))[:, : -k - 1 : -1]
+
 
 def _matrix(data: bytes, rows: int) -> np.ndarray:
     return np.frombuffer(data, "i8").reshape(rows, -1)
