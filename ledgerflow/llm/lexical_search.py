@@ -21,7 +21,7 @@ from ledgerflow.llm.blocks import meet, number_of_parts, spread
 from ledgerflow.session import checkpointed, run_dir
 
 #: Bytes of text, and documents, after which a block of the index is full.
-BLOCK_BYTES, BLOCK_DOCS = 16 << 20, 16_384
+BLOCK_BYTES, BLOCK_DOCS = 8 << 20, 16_384
 #: Queries in a part, on average.
 QUERIES = 500
 #: Strata visited in the first step; each step doubles them.
@@ -105,13 +105,14 @@ class _Strata:
     """What one block of the index holds of some words, by word, stratum and number of occurrences."""
 
     def __init__(self, row: dict, wanted: pa.Array, n_docs: int, n_words: int):
+        """``row`` holds a block as in the index, its lists as Arrow values."""
         lengths = np.frombuffer(row["lengths"], "i8")
         self.ids, self.named = np.frombuffer(row["ids"], "i8"), np.frombuffer(row["named"], bool)
         normalisers, stratum_of = np.unique(75 + 25 * lengths * n_docs // n_words, return_inverse=True)
         self.n_strata = len(normalisers)
 
-        sizes = np.array(row["n_docs_of"], "i8")
-        place = pc.index_in(wanted, pa.array(row["terms"], pa.string()))
+        sizes = row["n_docs_of"].values.to_numpy()
+        place = pc.index_in(wanted, row["terms"].values)
         known = np.flatnonzero(place.is_valid())
         place = place.drop_null().to_numpy()
         entries = _ranges((np.cumsum(sizes) - sizes)[place], sizes[place])
@@ -162,7 +163,9 @@ class _Strata:
 def _search(n_docs: int, n_words: int, k: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for number in range(batch.num_rows):
+                row = {name: batch.column(name)[number] for name in batch.schema.names}
+                row |= {name: row[name].as_py() for name in ("ids", "named", "lengths", "docs", "times", "queries")}
                 terms, place = np.unique([term for query in row["queries"] for term in query["terms"]], return_inverse=True)
                 strata = _Strata(row, pa.array(terms.tolist(), pa.string()), n_docs, n_words)
                 start = 0
