@@ -23,6 +23,7 @@ OBJECT_START = r"^[ \t\r\n]*\{"
 TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}\z"
 INTEGER_LAYOUT = r"^[+-]?[0-9]+\z"
+NUMBER_LAYOUT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 #: Bytes of JSON text up to which the parser is sure to have room for the result.
 MAX_JSON_BYTES = 100_000_000
 

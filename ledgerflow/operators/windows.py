@@ -101,6 +101,22 @@ def previous_in_key(chunked: DataFrame, key: str, ts: str, out: str = "_prev") -
     return joined.withColumn(out, F.coalesce("_lprev", "_chunk_prev")).drop("_lprev", "_cpid", "_ckey", "_chunk_prev")
 
 
+def earlier_max(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Adds the largest ``value`` among the key's rows that come before a row in ``order``; null for the first.
+
+    As with running sums, a busy key is worked on by several tasks, and each chunk gets the
+    largest value of the key's earlier chunks.
+    """
+    chunked = key_chunks(df, key, [order])
+    before = Window.partitionBy("_pid", key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    largest = chunked.groupBy("_pid", key).agg(F.max(value).alias("_largest"))
+    carry = largest.select(F.col("_pid").alias("_cpid"), F.col(key).alias("_ckey"), F.max("_largest").over(earlier).alias("_before")).where("_before is not null")
+    local = chunked.withColumn(out, F.max(value).over(before))
+    joined = local.join(F.broadcast(carry), (local["_pid"] == carry["_cpid"]) & local[key].eqNullSafe(carry["_ckey"]), "left")
+    return joined.withColumn(out, F.greatest(out, "_before")).select(*df.columns, out)
+
+
 def _micros(c: Column | str) -> Column:
     return F.unix_micros((F.col(c) if isinstance(c, str) else c).cast("timestamp"))
 
@@ -141,6 +157,14 @@ def silences(df: DataFrame, key: str, ts: str, min_seconds: int) -> DataFrame:
     )
 
 
+def changes_in_number(intervals: DataFrame, start: str, end: str, out: str) -> DataFrame:
+    """How many intervals, each without its ``end``, hold a moment: one row ``at`` each moment at which
+    this number, ``out``, changes.  The last row has 0."""
+    ends = intervals.select(F.inline(F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("more")), F.struct(F.col(end).alias("at"), F.lit(-1).alias("more")))))
+    steps = ends.groupBy("at").agg(F.sum("more").alias("more")).where("more != 0").withColumn("all", F.lit(0))
+    return chunked_running_sums(key_chunks(steps, "all", ["at"]), "all", ["at"], {out: F.col("more")}).select("at", out)
+
+
 def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str) -> DataFrame:
     """Running sum of the doubles ``value`` per key in ``order``, exact as in ``exact_sum``; null
     while no value is non-null.  A busy key is summed by several tasks (see ``key_chunks``)."""

@@ -6,7 +6,7 @@ its own name and checkpoint:
 * ``ingest``         topic from its earliest record → decoded bronze rows, appended;
 * ``replace_gold``   bronze → all-time total per customer, gold replaced whole per batch;
 * ``upsert_gold``    bronze → changed customers per batch, merged into a bucketed gold;
-* ``change_log``     bronze → changed customers per batch, appended to an audit log.
+* ``change_log``     bronze → customers whose totals a batch changed, appended to an audit log.
 
 Every run processes what is available and stops (``availableNow``), so a later run resumes
 from the checkpoint: nothing is lost or landed twice.
@@ -26,7 +26,7 @@ from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.tables import read_snapshot, read_table_stream
 from ledgerflow.sources.topics import decode_envelope, publish, read_topic_stream, restore_archive
 from ledgerflow.streaming.sinks import BucketedUpsert, ReplaceTable, append_to, for_each_batch
-from ledgerflow.streaming.storage import delete_owned
+from ledgerflow.streaming.storage import delete_owned, is_written
 
 TOPIC = "invoices"
 
@@ -82,19 +82,25 @@ class InvoiceFlow:
         for_each_batch(self._totals_stream(), self.upsert, self.checkpoint("gold"), name, "update")
 
     def change_log(self) -> None:
-        """Update output appended to an audit log, one partition per micro-batch (a replayed
-        batch overwrites its own partition)."""
+        """The customers whose totals each micro-batch changed, appended to an audit log.
+
+        Update output also has customers who got only null amounts; those are told apart by the
+        last totals, which are kept in gold.  A batch is logged before gold changes, so a
+        replayed one finds its part of the log written and leaves it.
+        """
+        self._gold_mode = "upsert"
+        self.upsert.create_if_absent(self.spark)
         path = self.log_path
-        self.spark.createDataFrame([], f"{GOLD_TOTALS_SCHEMA}, batch_id bigint").write.mode("append").parquet(path)
+        self.spark.createDataFrame([], GOLD_TOTALS_SCHEMA).write.mode("overwrite").parquet(f"{path}/batch_id=-1")
 
         def log_batch(batch: DataFrame, batch_id: int) -> None:
-            (
-                batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
-            )
+            part = f"{path}/batch_id={batch_id}"
+            if not is_written(self.spark, part):
+                last = self.upsert.read(self.spark).select(F.col("customer_id").alias("known_id"), F.col("total_amount").alias("last_amount"), F.lit(True).alias("known"))
+                compared = batch.join(last, F.col("customer_id").eqNullSafe(F.col("known_id")), "left")
+                changed = compared.where(F.col("known").isNull() | ~F.col("total_amount").eqNullSafe(F.col("last_amount")))
+                changed.select("customer_id", "total_amount").write.mode("overwrite").parquet(part)
+            self.upsert(self.spark.read.schema(GOLD_TOTALS_SCHEMA).parquet(part), batch_id)
 
         name = self.name("customer-totals-log")
         for_each_batch(self._totals_stream(), log_batch, self.checkpoint("change-log"), name, "update")
@@ -187,18 +193,25 @@ def customer_totals_change_log(spark: SparkSession, tables_dir: str) -> DataFram
     return log.select(F.col("batch_id").cast("bigint").alias("batch_id"), "customer_id", "total_amount")
 
 
+def merge_totals(spark: SparkSession, source: DataFrame, table: str, folder: str) -> None:
+    """Merges totals into the catalog table ``table``: matched customers take the new total, new ones
+    are added, others stay.  The merged rows are written under ``folder``, and then take the table's place."""
+    merged = merge_rows(read_snapshot(spark, table).select("customer_id", "total_amount"), source, ["customer_id"])
+    ReplaceTable(table, folder)(merged, 0)
+
+
 def customer_totals_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge freshly computed totals into the existing gold table (matched customers take
-    the new total, new ones are added, others kept) and put the result in its place."""
+    """The existing gold table after freshly computed totals were merged into it.
+
+    The table's files are input and stay as they are: a new table over them is the target.
+    """
     from ledgerflow.plans.invoice_topic import customer_totals
 
     use_utc(spark)
-    source = customer_totals(spark, tables_dir)
-    target = spark.read.parquet(table_path(tables_dir, "customer_totals")).select("customer_id", "total_amount")
     folder = run_dir(spark, "totals-merge")
-    table = f"customer_totals_{uuid.uuid4().hex[:10]}"
-    merge_rows(target, source, ["customer_id"]).write.mode("overwrite").parquet(folder + "/v1")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}/v1'")
+    table = folder.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE TABLE {table} ({GOLD_TOTALS_SCHEMA}) USING parquet LOCATION '{table_path(tables_dir, 'customer_totals')}'")
+    merge_totals(spark, customer_totals(spark, tables_dir), table, folder)
     return read_snapshot(spark, table)
 
 

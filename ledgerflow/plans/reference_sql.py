@@ -497,3 +497,23 @@ INVOICE_PRIOR_TOTAL_JOIN_SQL = f"""WITH {INVOICES_DECODED},
 prior AS (SELECT customer_id, max(total_amount) AS prior_total FROM customer_totals WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT inv."partition", inv."offset", inv.customer_id, amount, prior.customer_id IS NOT NULL AS known, prior_total
 FROM inv LEFT JOIN prior ON inv.customer_id = prior.customer_id"""
+
+SENSOR_SILENT_COUNT_SQL = f"""WITH gaps AS ({SENSOR_SILENCE_GAPS_SQL}),
+steps AS (
+  SELECT "at", sum(more) AS more
+  FROM (SELECT gap_start AS "at", 1 AS more FROM gaps UNION ALL SELECT gap_end, -1 FROM gaps)
+  GROUP BY "at" HAVING sum(more) != 0
+)
+SELECT "at", CAST(sum(more) OVER (ORDER BY "at") AS BIGINT) AS silent FROM steps"""
+
+INVOICE_CREATE_LAG_SQL = """WITH rec AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", "timestampType" FROM invoice_records
+), lags AS (
+  SELECT *, greatest(coalesce(epoch_us(max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us("timestamp"), 0), 0) AS lag
+  FROM rec
+)
+SELECT topic, "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (lag > 0) AS behind, max(lag) // 1000000 AS max_lag_seconds,
+       CAST(sum(lag) AS DOUBLE) / count(*) / 1000000 AS avg_lag_seconds
+FROM lags WHERE "timestampType" = 0 GROUP BY ALL"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.codec import decode_json, exact_sum, parse_strict_timestamp
 from ledgerflow.operators.aggregates import median_and_spread, quantile_grid, robust_score
 from ledgerflow.operators.watermark import with_watermark_in_force
-from ledgerflow.operators.windows import sessions, silences
+from ledgerflow.operators.windows import changes_in_number, sessions, silences
 from ledgerflow.plans.streams import SummaryTable
 from ledgerflow.schemas import SENSOR_FIELDS, STAND_IN_TOPIC_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
@@ -194,6 +194,11 @@ def sensor_silence_gaps(spark: SparkSession, tables_dir: str, minutes: int = SIL
     return silences(d, "ID", "CreatedTime", minutes * 60)
 
 
+def sensor_silent_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many sensors are silent at the same time, from each moment at which this changes."""
+    return changes_in_number(sensor_silence_gaps(spark, tables_dir), "gap_start", "gap_end", "silent")
+
+
 def sensor_session_activity(spark: SparkSession, tables_dir: str, gap_minutes: int = SILENCE_MINUTES) -> DataFrame:
     """Bursts of readings per sensor: timed rows less than ``gap_minutes`` apart share a
     session.  ``session_end`` is the last time plus the gap; ``readings`` counts rows and

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import bytes_to_text, decode_json, utc_date
-from ledgerflow.operators.windows import key_chunks, previous_in_key
+from ledgerflow.operators.windows import earlier_max, key_chunks, previous_in_key
 from ledgerflow.schemas import INVOICE_FIELDS, TOPIC_RECORD_SCHEMA
 from ledgerflow.session import run_dir, table_path, use_utc
 from ledgerflow.sources.topics import publish, read_archive, read_topic
@@ -113,3 +113,17 @@ def topic_replay(spark: SparkSession, tables_dir: str, target: str | None = None
     publish(source.select("key", "value", "partition", "offset"), target, "invoices-replay", order_by=["partition", "offset"])
     replayed = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(target)
     return replayed.select(bytes_to_text("key").alias("key"), bytes_to_text("value").alias("value"))
+
+
+def invoice_create_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition and day, how far the create times of producers lie behind what was appended before."""
+    records = _archive(spark, tables_dir).select(F.struct("topic", "partition").alias("log"), "offset", "timestamp", "timestampType").distinct()
+    lag = F.unix_micros("newest") - F.unix_micros("timestamp")
+    created = earlier_max(records, "log", "offset", "timestamp", "newest").where(F.col("timestampType") == 0)
+    lags = created.select("log.*", utc_date("timestamp").alias("day"), F.greatest(F.coalesce(lag, F.lit(0)), F.lit(0)).alias("lag"))
+    return lags.groupBy("topic", "partition", "day").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("lag") > 0).alias("behind"),
+        F.floor(F.max("lag") / 1_000_000).alias("max_lag_seconds"),
+        (F.sum("lag") / F.count("*") / 1_000_000).alias("avg_lag_seconds"),
+    )

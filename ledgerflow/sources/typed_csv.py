@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.codec import INTEGER_LAYOUT, NUMBER_LAYOUT
+
 _LAYOUT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_INTEGER = r"^[+-]?[0-9]+\z"
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _TIME = r"^\d{4,}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?\z"
 _WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -19,9 +19,9 @@ _WRITTEN_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 def _reads_as(cell: Column) -> dict[str, Column]:
     """Each type with the test whether a cell is of it, the narrowest first."""
     return {
-        "bigint": cell.rlike(_INTEGER) & cell.try_cast("bigint").isNotNull(),
+        "bigint": cell.rlike(INTEGER_LAYOUT) & cell.try_cast("bigint").isNotNull(),
         # A whole number that is too long for 64 bits would lose digits as a double.
-        "double": cell.rlike(_NUMBER) & (~cell.rlike(_INTEGER) | cell.try_cast("bigint").isNotNull()),
+        "double": cell.rlike(NUMBER_LAYOUT) & (~cell.rlike(INTEGER_LAYOUT) | cell.try_cast("bigint").isNotNull()),
         "timestamp": cell.rlike(_TIME) & cell.try_cast("timestamp").isNotNull(),
     }
 

@@ -28,6 +28,12 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     fs.create(mark, True).close()
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder was completed."""
+    mark, fs = _files(spark, f"{path}/_SUCCESS")
+    return fs.exists(mark)
+
+
 def finished_parts(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
     """``N``, ``B`` and the folder of each ``v=N/bucket=B`` under ``path`` whose version was written completely."""
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from ledgerflow.plans.customer_totals import InvoiceFlow, merge_totals
 from ledgerflow.plans.live_totals import LiveTotals, customer_totals_live
 from ledgerflow.schemas import TOPIC_RECORD_SCHEMA
 from ledgerflow.session import run_dir
@@ -46,6 +47,30 @@ def test_gold_is_read_after_each_week(spark):
     assert not [query for query in spark.streams.active if query.name in ("invoice_bz", "invoice_gl")]
 
 
+def test_the_change_log_has_only_changed_totals(spark):
+    flow = InvoiceFlow(spark, run_dir(spark, "test-log"), buckets=2)
+    steps = [[("a", 1.0), ("b", None)], [("a", None), ("b", 2.0), ("c", None)], [("a", 0.5), ("a", -0.5), (None, 3.0)]]
+    for n, step in enumerate(steps):
+        rows = [_record(10 * n + i, customer, amount, 0) for i, (customer, amount) in enumerate(step)]
+        spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(flow.topic)
+        flow.ingest()
+        flow.change_log()
+    log = {tuple(row) for row in spark.read.parquet(flow.log_path).select("batch_id", "customer_id", "total_amount").collect()}
+    assert log == {(0, "a", 1.0), (0, "b", None), (1, "b", 2.0), (1, "c", None), (2, None, 3.0)}
+
+
+def test_totals_are_merged_in_place(spark):
+    folder = run_dir(spark, "test-merge")
+    table = folder.rsplit("/", 1)[1].replace("-", "_")
+    schema = "customer_id string, total_amount double"
+    spark.createDataFrame([("a", 1.0), (None, 2.0), ("b", 3.0)], schema).write.parquet(f"{folder}/old")
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet LOCATION '{folder}/old'")
+    source = spark.createDataFrame([("a", 5.0), (None, None), ("c", 4.0)], schema)
+    for _ in range(2):
+        merge_totals(spark, source, table, run_dir(spark, "test-merged"))
+        assert {tuple(row) for row in spark.table(table).collect()} == {("a", 5.0), (None, None), ("b", 3.0), ("c", 4.0)}
+
+
 def test_a_new_process_resumes_by_name(spark):
     folder = run_dir(spark, "test-live")
 

@@ -30,6 +30,8 @@ CASES = {
     "customer_totals_live": (live_totals.customer_totals_live, R.CUSTOMER_TOTALS_LIVE_SQL),
     "customer_totals_history": (customer_history.customer_totals_history, R.CUSTOMER_TOTALS_HISTORY_SQL),
     "invoice_prior_total_join": (customer_history.invoice_prior_total_join, R.INVOICE_PRIOR_TOTAL_JOIN_SQL),
+    "sensor_silent_count": (sensors.sensor_silent_count, R.SENSOR_SILENT_COUNT_SQL),
+    "invoice_create_lag": (topic_admin.invoice_create_lag, R.INVOICE_CREATE_LAG_SQL),
     "topic_record_counts": (topic_admin.topic_record_counts, R.TOPIC_RECORD_COUNTS_SQL),
     "offset_gap_report": (topic_admin.offset_gap_report, R.OFFSET_GAP_REPORT_SQL),
     "topic_daily_volume": (topic_admin.topic_daily_volume, R.TOPIC_DAILY_VOLUME_SQL),
