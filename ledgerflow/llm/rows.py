@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
@@ -14,6 +14,11 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 ROWS_AT_ONCE = 500
 
 
+def columns_of(docs: DataFrame, *without: str) -> list[Column]:
+    """All columns of ``docs`` but those given, also if their names hold dots or quotes."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name not in without]
+
+
 def per_text(
     docs: DataFrame, make: Callable[[], Callable[..., tuple]], fields: str, id_col: str = "doc_id", text_col: str = "text", *more: str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ Fingerprints within ``radius`` bits of each other are linked, and links are foll
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components
-from ledgerflow.llm.rows import per_text
+from ledgerflow.llm.rows import columns_of, per_text
 from ledgerflow.session import checkpointed
 
 BITS = 64
@@ -50,12 +51,14 @@ def covering_masks(radius: int, level: int = 0) -> list[int]:
     Each bit gets a vector of ``radius + 1`` binary digits, and each non-zero vector v a mask
     of the bits whose vectors have an even product with v.  Any ``radius`` vectors leave some v
     that is even with all of them, so two fingerprints that differ in these bits agree under
-    the *complement* taken here: a mask keeps the bits with an odd product.  Levels deal the
-    vectors out differently, so that masks of several levels together keep more bits.
+    the *complement* taken here: a mask keeps the bits with an odd product.  Each further level
+    deals the vectors out anew, so a bit that one mask leaves out is kept by about half of the
+    next level's, and no fingerprints stay together that differ in whatever bits.
     """
     size = 2 ** (radius + 1)
-    spread = 2 * level + 1  # odd: a permutation of the vectors
-    vectors = [(bit * spread + (bit // size) * level) % size for bit in range(BITS)]
+    vectors = [bit % size for bit in range(BITS)]
+    if level:
+        random.Random(level).shuffle(vectors)
     return [sum(1 << bit for bit, w in enumerate(vectors) if (v & w).bit_count() % 2) for v in range(1, size)]
 
 
@@ -143,7 +146,7 @@ def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "
     keyed = docs.select(F.struct(F.col(id_col).alias("own_id"), code.alias("own_code")).alias("key"), F.col(text_col).alias("text"))
     grouped = near_duplicates(keyed, shingle, radius, "key", "text")
     first = checkpointed(grouped.where("key = component_id").groupBy("key.own_id", "key.own_code").agg(F.count("*").alias("n")))
-    others = F.struct(*docs.columns).alias("doc")
+    others = F.struct(*columns_of(docs)).alias("doc")
     kept = docs.select(others, F.col(id_col).alias("id"), code.alias("code")).join(
         first, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("code") == F.col("own_code")), "left_semi"
     )
