@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -110,6 +111,24 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
             found = found.rpartition(" ")[0]
 
 
+def _covered(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """The starts and ends of what the spans cover together, in order."""
+    starts, ends = [], []
+    for start, end in sorted((span.start, span.end) for span in spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def _overlaps(taken: tuple[list[int], list[int]], start: int, end: int) -> bool:
+    starts, ends = taken
+    before = bisect_left(starts, end)
+    return before > 0 and ends[before - 1] > start
+
+
 def find(text: str) -> list[Span]:
     """All spans, by kind in the order of ``KINDS``, then by start.
 
@@ -121,11 +140,12 @@ def find(text: str) -> list[Span]:
         for kind, spots in (("ip", _ips), ("card", _cards), ("phone", _phones), ("iban", _ibans)):
             spans += (Span(kind, *at, 1.0) for at in spots(text))
         for kind, (pattern, score, words) in _WEAK.items():
+            taken = _covered(spans)
             for m in pattern.finditer(text):
                 start, end = m.span()
                 around = text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]
                 total = score + 0.4 * bool(words.search(around)) - 0.3 * bool(_AGAINST.search(around))
-                if total >= THRESHOLD and not any(start < s.end and s.start < end for s in spans):
+                if total >= THRESHOLD and not _overlaps(taken, start, end):
                     spans.append(Span(kind, start, end, total))
     return spans
 
