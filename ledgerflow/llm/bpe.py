@@ -33,6 +33,8 @@ _SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = rf"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+"
 #: Words, and pre-tokens, whose ids a task remembers before it starts to remember anew.
 REMEMBERED = 300_000
+#: Longer ones are not remembered: text without spaces can be one word for each paragraph.
+LONGEST = 64
 
 _MASK = (1 << 64) - 1
 
@@ -158,9 +160,15 @@ class Vocabulary:
             found = words(text.decode("utf-8", "replace"))
             if len(known) > REMEMBERED:
                 known.clear()
-            for word in set(found).difference(known):
-                known[word] = b"".join(map(encode_piece, split(word)))
-            return b"".join(map(known.__getitem__, found))
+            new = set(found).difference(known)
+            for word in new:
+                pieces = split(word)
+                known[word] = b"".join(encode_piece(p) if len(p) <= LONGEST else encode_piece.__wrapped__(p) for p in pieces)
+            ids = b"".join(map(known.__getitem__, found))
+            for word in new:
+                if len(word) > LONGEST:
+                    del known[word]
+            return ids
 
         return encode
 
