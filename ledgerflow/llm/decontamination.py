@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.rows import per_text
+from ledgerflow.llm.rows import columns_of, per_text
 
 #: Words in a row that count as taken from an item; a shorter item counts as a whole.
 WINDOW = 10
@@ -201,7 +201,7 @@ def clean(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col
 
         return row
 
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).alias("body"))
+    packed = docs.select(F.struct(*columns_of(docs)).alias("doc"), F.col(text_col).alias("body"))
     marked = per_text(packed, make, "dropped boolean, shorter string", "doc", "body").where("not dropped")
     text = F.coalesce("shorter", f"doc.`{text_col}`")
-    return marked.select(*(text.alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns))
+    return marked.select(*(text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns))

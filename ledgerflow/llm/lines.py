@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.rows import columns_of
 from ledgerflow.session import checkpointed
 
 #: Shorter lines have no near ones, only equal ones: headings, list items and the like often differ by a character.
@@ -165,12 +166,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated = places.join(known, "line_id").where("near or place > first").select("place.*")
     removed = repeated.groupBy("id", "code").agg(F.collect_set("number").alias("removed"))
 
-    others = F.struct(*(c for c in docs.columns if c != text_col))
+    others = F.struct(*columns_of(docs, text_col))
     whole = docs.select(others.alias("others"), F.col(id_col).alias("own_id"), code.alias("own_code"), split.alias("parts"))
     joined = whole.join(removed, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_code") == F.col("code")), "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.coalesce("removed", F.array().cast("array<int>")))
     left = F.when(F.col("parts").isNotNull(), F.array_join(F.transform(kept, lambda i: F.get("parts", i)), "\n"))
-    columns = (left.alias(c) if c == text_col else F.col(f"others.`{c}`").alias(c) for c in docs.columns)
+    columns = (left.alias(c) if c == text_col else F.col("others")[c].alias(c) for c in docs.columns)
     return joined.select(
         F.struct(*columns).alias("doc"),
         F.when(F.col("parts").isNull(), 0).otherwise(F.size("parts")).alias("n_lines"),

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.rows import per_text
+from ledgerflow.llm.rows import columns_of, per_text
 
 #: What is measured of a text.  Counts are of code points unless they name something else.
 MEASURES = (
@@ -199,5 +199,5 @@ def _judged(docs: DataFrame, rules: list[Rule], id_col: str, text_col: str) -> D
 
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes, with all their columns."""
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), F.col(text_col).alias("text"))
+    packed = docs.select(F.struct(*columns_of(docs)).alias("doc"), F.col(text_col).alias("text"))
     return _judged(packed, learn_rules(docs, labels, id_col, text_col), "doc", "text").where("kept").select("doc.*")
