@@ -162,8 +162,7 @@ class Vocabulary:
                 known.clear()
             new = set(found).difference(known)
             for word in new:
-                pieces = split(word)
-                known[word] = b"".join(encode_piece(p) if len(p) <= LONGEST else encode_piece.__wrapped__(p) for p in pieces)
+                known[word] = b"".join(map(encode_piece if len(word) <= LONGEST else encode_piece.__wrapped__, split(word)))
             ids = b"".join(map(known.__getitem__, found))
             for word in new:
                 if len(word) > LONGEST:
