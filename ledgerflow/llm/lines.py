@@ -3,8 +3,9 @@
 Two lines are near if one becomes the other by replacing, adding or removing one character, or
 one word if both have ``MIN_WORDS``.  Near lines agree in their first or second half, and then
 outside one short block.  Only lines that share such parts with others emit the variants of
-their block: every character or word in turn, and every gap, becomes a mark.  Near blocks have
-a variant in common.
+their block, in which a character, word or gap has become a mark.  Near blocks have a variant
+in common.  Until then only hashes are passed on; the texts of lines with a common variant are
+compared at the end.
 """
 
 from __future__ import annotations
@@ -39,14 +40,13 @@ def _words(line: Column) -> Column:
     return F.split(line, " ", -1)
 
 
-def _halves(line: Column) -> Column:
+def _halves(line: Column, n_words: Column) -> Column:
     """Hashes of a line's beginning and end, about half of it each.
 
     Lines with enough words are halved by words.  A character changes one word, or parts or joins
     two, so this serves both kinds of near lines.  Lines with few words are halved by characters;
     those in between in both ways, as near lines can have one word more or less.
     """
-    n_words = F.char_length(line) - F.char_length(F.replace(line, F.lit(" "))) + 1
     none = F.array().cast("array<bigint>")
     by_words = _ends(n_words, WORD_STEP, lambda n: F.call_function("substring_index", line, F.lit(" "), n), lambda n: F.call_function("substring_index", line, F.lit(" "), -n))
     by_characters = _ends(F.char_length(line), STEP, lambda n: F.left(line, n), lambda n: F.right(line, n))
@@ -67,34 +67,56 @@ def _ends(length: Column, step: int, first: Callable[[Column], Column], last: Ca
 
 
 def _blocks(line: Column, length: Column, cut: Callable[..., Column], least: int) -> Column:
-    """Each block of a line with a hash of all around it, also as if the line had lost a place there.
+    """Each block of a line: a hash of all around it, its start and length, and whether it ``lost`` a place.
 
     ``line`` is a string of characters or an array of words, and ``cut`` takes a part of it.
+    Blocks overlap by one place, so that any two neighbours are in one.  Each comes as it is, and
+    as if a longer line had lost a place there.
     """
 
     def of_length(lost: int) -> Column:
         whole = length + lost
         size = F.greatest(F.lit(least), F.ceil(F.sqrt(whole)).cast("int"))
 
-        def block(start: Column) -> Column:
-            around = F.xxhash64(whole, start, cut(line, F.lit(1), start), cut(line, start + 1 + size - lost, whole))
-            return F.struct(around.alias("around"), cut(line, start + 1, size - lost).alias("block"))
+        def block(before: Column) -> Column:
+            places = size + 1 - lost
+            around = F.xxhash64(whole, before, cut(line, F.lit(1), before), cut(line, before + 1 + places, whole))
+            return F.struct(around.alias("around"), (before + 1).alias("start"), places.alias("places"), F.lit(lost == 1).alias("lost"))
 
         return F.transform(F.sequence(F.lit(0), whole - 1, size), block)
 
     return F.concat(of_length(0), of_length(1))
 
 
-def _variants(around: Column, block: Column, length: Column, cut: Callable[..., Column]) -> Column:
-    """Hashes of a block with each character or word, and each gap, turned into a mark."""
+def _marked(around: Column, block: Column, length: Column, cut: Callable[..., Column], skipped: int) -> Column:
+    """Hashes of a block with each place (``skipped`` is 1) or each gap (0) turned into a mark."""
 
-    def marked(skipped: int) -> Column:
-        def variant(place: Column) -> Column:
-            return F.xxhash64(around, cut(block, F.lit(1), place - 1), F.lit(MARK), cut(block, place + skipped, length))
+    def variant(place: Column) -> Column:
+        return F.xxhash64(around, cut(block, F.lit(1), place - 1), F.lit(MARK), cut(block, place + skipped, length))
 
-        return F.transform(F.sequence(F.lit(1), length + 1 - skipped), variant)
+    last = length + 1 - skipped
+    return F.when(last < 1, F.array().cast("array<bigint>")).otherwise(F.transform(F.sequence(F.lit(1), last), variant))
 
-    return F.concat(F.when(length == 0, F.array().cast("array<bigint>")).otherwise(marked(1)), marked(0))
+
+def _variants(around: Column, block: Column, length: Column, cut: Callable[..., Column], lost: Column) -> Column:
+    """Places become marks, or gaps where a longer line has a place more."""
+    return F.when(lost, _marked(around, block, length, cut, 0)).otherwise(_marked(around, block, length, cut, 1))
+
+
+def _space_variants(around: Column, words: Column, lost: Column) -> Column:
+    """Variants that two lines share if a space in one is another character, or none, in the other.
+
+    The line with a word more turns its spaces into marks, the other its characters and gaps.
+    """
+    kind = F.xxhash64(around, F.lit("space"))
+    text = F.array_join(words, " ")
+
+    def space(place: Column) -> Column:
+        return F.xxhash64(kind, F.array_join(F.slice(words, F.lit(1), place), " "), F.lit(MARK), F.array_join(F.slice(words, place + 1, F.size(words)), " "))
+
+    spaces = F.when(F.size(words) < 2, F.array().cast("array<bigint>")).otherwise(F.transform(F.sequence(F.lit(1), F.size(words) - 1), space))
+    characters = F.concat(*(_marked(kind, text, F.char_length(text), F.substring, skipped) for skipped in (0, 1)))
+    return F.when(lost, characters).otherwise(spaces)
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -108,20 +130,29 @@ def _one_word_apart(a: Column, b: Column) -> Column:
     return F.when(place == 0, True).otherwise(same)
 
 
-def _later(
-    lines: DataFrame, line: Column, length: Callable[[Column], Column], cut: Callable[..., Column], least: int, near: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """The ``line_id`` of each of ``lines`` that has an earlier one with one difference in ``line``."""
-    blocks = checkpointed(lines.select("line_id", "place", F.inline(_blocks(line, length(line), cut, least))))
-    shared = blocks.groupBy("around").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b").select("around")
-    block = F.col("block")
-    variants = blocks.join(shared, "around").select(
-        "place", "line_id", "block", F.explode(_variants(F.col("around"), block, length(block), cut)).alias("variant")
-    )
-    variants = checkpointed(variants)
-    first = variants.groupBy("variant").agg(F.min(F.struct("place", "block")).alias("first"))
-    later = variants.join(first, "variant").where("place > first.place")
-    return later.where(near(block, F.col("first.block"))).select("line_id")
+def _one_character_apart(a: Column, b: Column) -> Column:
+    return F.levenshtein(a, b, 1) >= 0
+
+
+def _pairs(lines: DataFrame, length: Callable[[Column], Column], cut: Callable[..., Column], least: int) -> DataFrame:
+    """Each of ``lines`` with the first of those that share a variant with it, as ``line_id`` and ``first_id``.
+
+    The column ``parts`` holds a line's characters or words.
+    """
+    parts, block = F.col("parts"), F.col("block")
+    blocks = checkpointed(lines.select("line_id", F.inline(_blocks(parts, length(parts), cut, least))))
+    groups = blocks.groupBy("around").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.min("lost").alias("all_lost"), F.max("lost").alias("mixed"))
+    shared = groups.where("a != b and not all_lost").select("around", "mixed")
+    wanted = blocks.join(shared, "around").groupBy("line_id").agg(F.collect_list(F.struct("around", "start", "places", "lost", "mixed")).alias("wanted"))
+    pieces = F.transform("wanted", lambda w: F.struct(w["around"].alias("around"), w["lost"].alias("lost"), w["mixed"].alias("mixed"), cut(parts, w["start"], w["places"]).alias("block")))
+    cuts = lines.join(wanted, "line_id").select("line_id", "place", F.inline(pieces))
+    variants = _variants(F.col("around"), block, length(block), cut, F.col("lost"))
+    if cut is F.slice:
+        spaces = F.when(F.col("mixed"), _space_variants(F.col("around"), block, F.col("lost")))
+        variants = F.concat(variants, F.coalesce(spaces, F.array().cast("array<bigint>")))
+    found = checkpointed(cuts.select("line_id", "place", F.explode(variants).alias("variant")))
+    first = found.groupBy("variant").agg(F.min(F.struct("place", "line_id")).alias("first"))
+    return found.join(first, "variant").where("place > first.place").select("line_id", F.col("first.line_id").alias("first_id")).distinct()
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
@@ -130,17 +161,24 @@ def near_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has texts in ``line``, a ``line_id`` that equal ones share, and a ``place`` that
     orders them.
     """
-    halves = lines.select("line_id", F.explode(_halves(F.col("line"))).alias("half"))
+    line, n_words = F.col("line"), F.col("n_words")
+    counted = lines.withColumn("n_words", F.char_length("line") - F.char_length(F.replace("line", F.lit(" "))) + 1)
+    halves = checkpointed(counted.select("line_id", F.explode(_halves(line, n_words)).alias("half")))
     shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).where("a != b").select("half")
     candidates = checkpointed(halves.join(shared, "half").select("line_id").distinct())
     if candidates.count() <= BROADCAST:
         candidates = F.broadcast(candidates)
     earliest = lines.join(candidates, "line_id").groupBy("line_id").agg(F.min(F.struct("place", "line")).alias("first"))
     earliest = checkpointed(earliest.select("line_id", "first.*"))
-    words = _words(F.col("line"))
-    by_character = _later(earliest, F.col("line"), F.char_length, F.substring, BLOCK, lambda a, b: F.levenshtein(a, b) <= 1)
-    by_word = _later(earliest.where(F.size(words) >= MIN_WORDS), words, F.size, F.slice, WORD_BLOCK, _one_word_apart)
-    return by_character.union(by_word).distinct()
+    few, many = earliest.where(F.size(_words(line)) <= MIN_WORDS), earliest.where(F.size(_words(line)) >= MIN_WORDS)
+    by_character = _pairs(few.select("line_id", "place", line.alias("parts")), F.char_length, F.substring, BLOCK)
+    by_word = _pairs(many.select("line_id", "place", _words(line).alias("parts")), F.size, F.slice, WORD_BLOCK)
+    texts = earliest.select("line_id", "line")
+    both = by_character.union(by_word).distinct().join(texts, "line_id").join(texts.toDF("first_id", "first_line"), "first_id")
+    both = both.select("line_id", "line", "first_line", _words(line).alias("words"), _words(F.col("first_line")).alias("first_words"))
+    enough = F.least(F.size("words"), F.size("first_words")) >= MIN_WORDS
+    near = _one_character_apart(line, F.col("first_line")) | (enough & _one_word_apart(F.col("words"), F.col("first_words")))
+    return both.where(near).select("line_id").distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
