@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.codec import decode_json, exact_sum, parse_strict_timestamp
 from ledgerflow.operators.aggregates import median_and_spread, quantile_grid, robust_score
+from ledgerflow.operators.spread import spread_join
 from ledgerflow.operators.watermark import with_watermark_in_force
 from ledgerflow.operators.windows import changes_in_number, sessions, silences
 from ledgerflow.plans.streams import SummaryTable
@@ -211,12 +212,13 @@ def sensor_session_activity(spark: SparkSession, tables_dir: str, gap_minutes: i
 
 
 def sensor_spikes(spark: SparkSession, tables_dir: str, k: float = 3.0) -> DataFrame:
+    """Readings more than ``k`` deviations from their sensor's mean; a sensor with most of the readings is spread over tasks."""
     d = _complete(spark, tables_dir)
     # Mean and population deviation in two exact passes, so they do not depend on row order.
     means = d.groupBy("ID").agg((exact_sum("Reading") / F.count(F.lit(1))).alias("mean"))
     dev = (F.col("Reading") - F.col("mean")) * (F.col("Reading") - F.col("mean"))
-    stats = d.join(means, "ID").groupBy("ID", "mean").agg(F.sqrt(exact_sum(dev) / F.count(F.lit(1))).alias("stddev"))
-    j = d.join(stats, "ID").where(F.col("stddev") > 0)
+    stats = spread_join(d, means, "ID").groupBy("ID", "mean").agg(F.sqrt(exact_sum(dev) / F.count(F.lit(1))).alias("stddev"))
+    j = spread_join(d, stats.where(F.col("stddev") > 0), "ID")
     z = (F.col("Reading") - F.col("mean")) / F.col("stddev")
     return j.where(F.abs(F.col("Reading") - F.col("mean")) > F.lit(k) * F.col("stddev")).select(
         "ID", "CreatedTime", "Reading", "mean", "stddev", z.alias("z")
