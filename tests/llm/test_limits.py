@@ -80,3 +80,12 @@ def test_other_columns_may_have_any_name(spark):
     for result in results:
         assert result.columns == docs.columns
         result.collect()
+
+
+def test_lines_are_near_if_a_space_came_went_or_changed(spark):
+    words = [f"word{i}" for i in range(30)]
+    line = " ".join(words)
+    changed = [line.replace(f"{words[i]} {words[i + 1]}", f"{words[i]}{between}{words[i + 1]}") for i in (0, 7, 8, 15, 28) for between in ("", "-", "  ")]
+    farther = line.replace("word7 word8", "other")
+    docs = spark.createDataFrame([(1, "\n".join([farther, line, *changed]))], "doc_id long, text string")
+    assert lines.drop_repeated_lines(docs).first().doc.text.split("\n") == [farther, line]
