@@ -17,11 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.blocks import meet, number_of_parts, spread
+from ledgerflow.llm.blocks import meet, number_of_parts
 from ledgerflow.session import checkpointed, run_dir
 
 #: Bytes of text, and documents, after which a block of the index is full.
 BLOCK_BYTES, BLOCK_DOCS = 8 << 20, 16_384
+#: How an index is stored.  A row holds a whole block, so Parquet has to look at the size of what it
+#: gathers after each row, not only after every hundredth, and a few rows fill a row group.
+STORED = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.size": 8 << 20}
 #: Queries in a part, on average.
 QUERIES = 500
 #: Strata visited in the first step; each step doubles them.
@@ -70,7 +73,7 @@ def _block(ids: list[int | None], texts: list[bytes]) -> dict[str, list | pa.Arr
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """An index of all texts: each row covers a block of documents, with its words and where they occur.
 
-    It can be stored as a table and searched many times.
+    It can be stored as a table, with the options ``STORED``, and searched many times.
     """
     source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string").cast("binary"))
 
@@ -192,8 +195,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ite
     count once; a null or empty text finds nothing.  Each row of the documents is ranked, also
     if it repeats another; those without an id count in N, L and df, but are not returned.
     """
-    totals = index.agg(F.sum("n_docs"), F.sum("n_words"), F.count("*")).first()
-    n_docs, n_words, blocks = (value or 0 for value in totals)
+    totals = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
+    n_docs, n_words = (value or 0 for value in totals)
     text = F.translate(F.col(text_col).cast("string"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     items = queries.select(F.col(id_col).alias("item"), text.alias("text"), F.xxhash64(id_col, text_col).alias("code")).distinct()
     terms = F.regexp_extract_all("text", F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
@@ -208,7 +211,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ite
     query = F.struct("code", F.col("words.term").alias("terms"), F.col("words.weight").alias("weights"))
     packed = each.groupBy(F.pmod("code", F.lit(parts)).cast("int").alias("part")).agg(F.collect_list(query).alias("queries"))
 
-    hits = meet(spread(index, blocks or 1), checkpointed(packed), parts, _search(n_docs, n_words, k), "code long, doc_id long, score long")
+    # Blocks are searched where they are read: a shuffle would first gather and sort all those of a task.
+    hits = meet(index, checkpointed(packed), parts, _search(n_docs, n_words, k), "code long, doc_id long, score long")
     order = Window.partitionBy("code").orderBy(F.desc("score"), "doc_id")
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.join(items.select("code", "item"), "code").select(F.col("item").alias(id_col), F.col("rank").cast("int").alias("rank"), "doc_id", "score")
@@ -217,5 +221,5 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ite
 def search_documents(docs: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """``search`` over a new index of ``docs``, which is stored in the shared work folder."""
     path = run_dir(docs.sparkSession, "text-index")
-    build_index(docs).write.parquet(path)
+    build_index(docs).write.options(**STORED).parquet(path)
     return search(docs.sparkSession.read.parquet(path), queries, k)

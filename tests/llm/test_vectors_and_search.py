@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import blocks, cover_tree, embedding_duplicates, hard_negatives, lexical_search
+from ledgerflow.session import work_root
 from tests.llm.samples import frame, odd_texts, prose
 
 VECTORS = "vec_id long, embedding array<float>, label int, id string, key long, code string, width int"
@@ -161,6 +164,20 @@ def test_ranked_search_matches_scores_of_all_documents(spark, monkeypatch, block
     assert Counter(tuple(row) for row in found.collect()) == expected_ranks(docs, asked, 6)
 
 
+def test_a_stored_index_is_read_a_few_blocks_at_a_time(spark):
+    """Made-up texts of 1 MB without common words fill several blocks in one task."""
+    words = F.transform(F.sequence(F.lit(1), F.lit(60_000)), lambda n: F.hex(F.xxhash64("id", n)))
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    indexes = f"{work_root(spark)}/text-index-*".removeprefix("file:")
+    before = set(glob.glob(indexes))
+    queries = frame(spark, [(1, "nowhere")]).withColumnRenamed("doc_id", "item_id")
+    assert lexical_search.search_documents(docs, queries).collect() == []
+    (folder,) = set(glob.glob(indexes)) - before
+    (stored,) = [pq.ParquetFile(file).metadata for file in glob.glob(f"{folder}/*.parquet")]
+    assert stored.num_rows >= 5
+    assert max(stored.row_group(n).num_rows for n in range(stored.num_row_groups)) <= 2
+
+
 def test_empty_tables(spark):
     none, texts = vectors(spark, []), frame(spark, [])
     assert hard_negatives.mine(none, F.lit(True)).collect() == []
