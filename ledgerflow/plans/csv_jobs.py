@@ -23,8 +23,11 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def doubled_rows(files: DataFrame) -> DataFrame:
     """``id, existing_column, processed_column = 2 × existing_column`` per data line."""
-    rows = csv_files.numeric_rows(files).select("id", "existing_column")
-    return scale_column(rows, "existing_column", "processed_column", 2)
+    return _doubled(csv_files.numeric_rows(files))
+
+
+def _doubled(rows: DataFrame) -> DataFrame:
+    return scale_column(rows.select("id", "existing_column"), "existing_column", "processed_column", 2)
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -57,8 +60,9 @@ def csv_double_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_double_folder(spark: SparkSession, input_glob: str, output_folder: str) -> DataFrame:
-    """The doubling job over a folder of CSV files (each file read whole, headers per file)."""
-    return double_csv_files(spark, csv_files.read_whole_files(spark, input_glob), output_folder)
+    """The doubling job over a folder of CSV files of any size, each with its own header."""
+    write_csv(_doubled(csv_files.numeric_lines(csv_files.read_lines(spark, input_glob))), output_folder)
+    return read_output(spark, output_folder)
 
 
 def double_any_csv(spark: SparkSession, folder: str, column: str, output_folder: str) -> DataFrame:

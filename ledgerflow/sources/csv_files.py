@@ -2,7 +2,8 @@
 
 Files may disagree on their headers (reordered, renamed in case or spacing, extra columns),
 so each file's header is read with its own body and columns are matched by name, never by
-position.  The work is spread by file; no file is read on the driver.
+position.  A table of whole files is spread by file, and a folder by parts of files; no file is
+read on the driver.
 """
 
 from __future__ import annotations
@@ -32,16 +33,21 @@ def clean_cell(c: Column) -> Column:
     return F.when(quoted, F.replace(F.substring(t, 2, F.length(t) - 2), F.lit('""'), F.lit('"'))).otherwise(t)
 
 
+def _header_names(line: Column) -> Column:
+    """The column names in a header line: trimmed, unquoted, lower-cased."""
+    return F.transform(F.split(F.regexp_replace(line, "\r$", ""), _FIELD_SEPARATOR), lambda x: F.lower(clean_cell(x)))
+
+
 def split_lines(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
     """One row per line: ``path, line_no`` (1 is the header), ``text`` without its line end,
     and the file's header names (trimmed, unquoted, lower-cased)."""
-    header = F.regexp_replace(F.substring_index(F.col(body), "\n", 1), "\r$", "")
-    names = F.transform(F.split(header, _FIELD_SEPARATOR), lambda x: F.lower(clean_cell(x)))
-    return files.select(
+    # The names are taken first, so that the lines do not each carry the whole file along.
+    headed = files.select(
         F.col(path).alias("path"),
-        names.alias("header_names"),
-        F.posexplode(F.split(F.col(body), "\n")).alias("pos", "raw"),
-    ).select(
+        _header_names(F.substring_index(F.col(body), "\n", 1)).alias("header_names"),
+        F.split(F.col(body), "\n").alias("lines"),
+    )
+    return headed.select("path", "header_names", F.posexplode("lines").alias("pos", "raw")).select(
         "path",
         "header_names",
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
@@ -49,6 +55,25 @@ def split_lines(files: DataFrame, path: str = "path", body: str = "body") -> Dat
     )
 
 
+def read_lines(spark: SparkSession, glob: str) -> DataFrame:
+    """The lines of every file matching ``glob``, as ``split_lines`` gives them, but with large files
+    split over tasks.  ``line_no`` is 1 for the header; other lines have any larger number of their own."""
+    lines = spark.read.option("lineSep", "\n").text(glob).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+    )
+    first = lines.where(F.col("start") == 0).groupBy("path").agg(F.min(F.struct("place", "value")).alias("first"))
+    headers = first.select("path", F.col("first.place").alias("header_place"), _header_names(F.col("first.value")).alias("header_names"))
+    return lines.join(F.broadcast(headers), "path").select(
+        "path",
+        "header_names",
+        F.when(F.col("place") == F.col("header_place"), 1).otherwise(F.col("place") + 2).alias("line_no"),
+        F.regexp_replace("value", "\r$", "").alias("text"),
+    )
+
+
 def data_cells(lines: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
     """Non-blank data lines with the raw (cleaned) text of each named column, or null when
     the file's header lacks the column or the line is short."""
@@ -67,8 +92,12 @@ def integer_or_null(c: Column) -> Column:
 
 def numeric_rows(files: DataFrame) -> DataFrame:
     """``(path, line_no, id, existing_column)`` for every data line of every file, repeats kept."""
-    cells = data_cells(split_lines(files))
-    return cells.select(
+    return numeric_lines(split_lines(files))
+
+
+def numeric_lines(lines: DataFrame) -> DataFrame:
+    """``numeric_rows`` of files that are already split into lines."""
+    return data_cells(lines).select(
         "path",
         "line_no",
         integer_or_null(F.col("id")).alias("id"),
@@ -80,7 +109,7 @@ def read_headered_csv(spark: SparkSession, glob: str, schema: str) -> DataFrame:
     """Files that all share one header, read with Spark's splittable CSV reader.
 
     Columns are checked against each file's header by name (a reordered or renamed header
-    fails the read instead of being read by position).  Use ``read_whole_files`` with
-    ``numeric_rows`` when headers differ between files.
+    fails the read instead of being read by position).  Use ``read_lines`` with
+    ``numeric_lines`` when headers differ between files.
     """
     return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(glob)

@@ -24,6 +24,29 @@ def test_csv_folder_with_disagreeing_headers(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(1, 10, 20), (2, 20, 40), (3, 30, 60)]
 
 
+def test_large_csv_files_are_split_and_keep_their_own_headers(spark):
+    folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    n = 60_000
+    _write(folder, "one.csv", "id,existing_column\n" + "".join(f"{i},{i % 7}\n" for i in range(n)))
+    _write(folder, "two.csv", " Existing_Column ,note,ID\r\n" + "".join(f'{i % 5},"a,b",{n + i}\r\n' for i in range(n)) + "existing_column,note,id\r\n")
+    expected = [(i, i % 7, 2 * (i % 7)) for i in range(n)] + [(n + i, i % 5, 2 * (i % 5)) for i in range(n)]
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert csv_files.read_lines(spark, folder + "/*.csv").rdd.getNumPartitions() > 8
+        got = csv_jobs.csv_double_folder(spark, folder + "/*.csv", folder + "/doubled").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    assert sorted(tuple(r) for r in got if r.id is not None) == expected
+    assert [tuple(r) for r in got if r.id is None] == [(None, None, None)]  # a data line that looks like a header
+
+
+def test_lines_of_a_whole_file_do_not_carry_the_file(spark):
+    body = "id,existing_column\n" + "".join(f"{i},{i % 7}\n" for i in range(60_000))
+    rows = csv_files.numeric_rows(spark.createDataFrame([("one.csv", body)], "path string, body string"))
+    assert rows.agg(F.count("*"), F.sum("id"), F.max("line_no")).first()[:] == (60_000, 60_000 * 59_999 // 2, 60_001)
+
+
 def test_headered_csv_reader_refuses_reordered_headers(spark):
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
     _write(folder, "one.csv", "id,existing_column\n1,10\n")
