@@ -1,9 +1,10 @@
 """Keyed merge (upsert) of a source into a target, as relational operations.
 
 ``merge_rows`` is MERGE with "when matched then update set value = source value, when not
-matched then insert": a left join keeps every target row (repeats included), matched rows
-take the source values, and source rows matching no target row are appended.  Keys match
-null-safely, so a null key updates the null-key row instead of adding another.
+matched then insert": a full join keeps every target row (repeats included), matched rows
+take the source values, and source rows matching no target row are added.  Each side is read
+once, since a source may be costly to compute.  Keys match null-safely, so a null key updates
+the null-key row instead of adding another.
 """
 
 from __future__ import annotations
@@ -26,13 +27,10 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFra
     """
     t = target.alias("t")
     s = source.withColumn("_matched", F.lit(True)).alias("s")
-    joined = t.join(s, _null_safe_on(t, s, keys), "left")
     cols = []
     for c in target.columns:
         if c in keys:
-            cols.append(F.col(f"t.{c}").alias(c))
+            cols.append(F.coalesce(f"t.{c}", f"s.{c}").alias(c))
         else:
             cols.append(F.when(F.col("s._matched"), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-    updated = joined.select(*cols)
-    unmatched = source.alias("s2").join(target.alias("t2"), _null_safe_on(source, target, keys), "left_anti")
-    return updated.unionByName(unmatched.select(*target.columns))
+    return t.join(s, _null_safe_on(t, s, keys), "full").select(*cols)

@@ -11,7 +11,8 @@ On a Delta-enabled cluster the same jobs can use ``toTable`` and ``MERGE INTO``
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,18 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+@contextmanager
+def adaptive(spark: SparkSession) -> Iterator[None]:
+    """Plans batch work adaptively.  Streams turn that off in their session, and with it the rebalancing of rows."""
+    setting = "spark.sql.adaptive.enabled"
+    old = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, old)
+
+
 class BucketedUpsert:
     """Update-mode sink: merge each micro-batch into a keyed Parquet table.
 
@@ -163,7 +176,8 @@ class BucketedUpsert:
             version = f"{self.path}/v={1 + max((v for v, _, _ in parts), default=0)}"
             merged = merge_rows(self._read(spark, list(before.values())), src, [self.key]).withColumn("bucket", bucket)
             # Large buckets are written by several tasks, and small ones together.
-            merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(version)
+            with adaptive(spark):
+                merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(version)
         finally:
             src.unpersist()
         now = {b: f"{version}/bucket={b}" for b in touched}

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.merge import merge_rows
 from ledgerflow.operators.watermark import counts_for_window, with_watermark_in_force
 from ledgerflow.plans import customer_totals, sensors
 from ledgerflow.session import run_dir
@@ -77,6 +78,29 @@ def test_upsert_replay_leaves_table_unchanged(spark):
     assert after == sorted([("a", 5.0), (None, 3.0), ("b", None), ("c", 4.0)], key=_key)
 
 
+def test_a_streamed_merge_writes_one_file_a_bucket_and_reads_its_source_once(spark):
+    run = run_dir(spark, "test-merge-files")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    sink = BucketedUpsert(f"{run}/gold", "customer_id", TOTALS, buckets=2)
+    sink.create_if_absent(spark)
+    spark.range(200).selectExpr("string(id) AS customer_id", "double(id) AS total_amount").write.parquet(f"{run}/in")
+    stream = spark.readStream.schema(TOTALS).parquet(f"{run}/in").repartition(4)
+    for_each_batch(stream, sink, f"{run}/checkpoint", "test-merge-files", "append")
+    assert sink.read(spark).count() == 200
+    assert len(sink.read(spark).inputFiles()) == 2
+
+    source = spark.range(50).selectExpr("string(id) AS customer_id", "-1D AS total_amount").mapInArrow(counted, TOTALS)
+    merged = merge_rows(sink.read(spark), source, ["customer_id"])
+    assert merged.where("total_amount = -1").count() == 50
+    assert computed.value == 50
+
+
 def _sf(root):
     return os.path.join(root, "sf0.001")
 
